@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamstar.operators.joins import union_all
+from loamstar.operators.versions import newest_versions
 from loamstar.plans.facts import CATALOGUE_KEYS
+from loamstar.schemas import AUDIT_COLUMNS
 from loamstar.sources.scratch import materialize
 
 CHART_BARS = 24
@@ -42,15 +44,21 @@ MEASURES = {
     "fact_user_activities": ("watering_count", "planting_count", "user_plant_count"),
     "fact_plants_data": ("total_plants",),
 }
-_VERSIONED = ("dim_my_plants", "dim_plant_faqs")
+
+# The dimensions that can hold an id several times, with the columns needed to chart its newest version.
+_VERSIONED = {
+    "dim_my_plants": ["my_plant_id", "plant_name", *AUDIT_COLUMNS],
+    "dim_plant_faqs": ["plant_faqs_id", *AUDIT_COLUMNS],
+}
 
 
 def _chart_counts(name: str, dimension: DataFrame) -> DataFrame:
-    """Count a dimension for all its charts in one scan."""
+    """Count a dimension for all its charts in one scan. An id counts once, as its newest version."""
+    if name in _VERSIONED:
+        dimension = newest_versions(dimension.select(_VERSIONED[name]), key=dimension.columns[0])
     labels = ", ".join(f"'{chart}', nvl({label}, '{UNKNOWN}')" for chart, label in CHARTS[name].items())
-    bars = dimension.selectExpr(f"{dimension.columns[0]} AS id", f"explode(map({labels})) AS (chart, label)")
-    count = F.count_distinct if name in _VERSIONED else F.count
-    return bars.groupBy("chart", "label").agg(count("id").alias("value"))
+    bars = dimension.selectExpr(f"stack({len(CHARTS[name])}, {labels}) AS (chart, label)")
+    return bars.groupBy("chart", "label").agg(F.count("*").alias("value"))
 
 
 def dashboard_extracts(read: Callable[[str], DataFrame], bars: int = CHART_BARS) -> DataFrame:

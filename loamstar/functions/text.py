@@ -62,7 +62,8 @@ def empty_to_null(text: Column | str) -> Column:
 
 def strip_tags(text: Column | str) -> Column:
     """Delete every tag. No space is put in its place, and script bodies stay."""
-    return F.regexp_replace(text, _TAG_OR_UNCLOSED, "$1")
+    text = _column(text)
+    return F.when(F.contains(text, F.lit("<")), F.regexp_replace(text, _TAG_OR_UNCLOSED, "$1")).otherwise(text)
 
 
 def decode_entities(text: Column | str) -> Column:

@@ -26,19 +26,18 @@ def parse_timestamp(text: str) -> Column:
     return F.when(column.rlike(_TIME_TEXT), column.try_cast("timestamp_ntz"))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """The exact seconds from ``start`` to ``end``, as a decimal."""
-    return (end - start).cast("decimal(18,6)")
+def _microseconds_between(start: Column, end: Column) -> Column:
+    return F.call_function("div", end - start, F.lit(timedelta(microseconds=1)))
 
 
 def hours_between(start: Column, end: Column) -> Column:
     """The fractional hours from ``start`` to ``end``."""
-    return seconds_between(start, end).cast("double") / 3600
+    return _microseconds_between(start, end) / 3_600_000_000
 
 
 def as_utc_instant(time: Column) -> Column:
     """The instant at which a UTC clock shows ``time``."""
-    return F.timestamp_seconds(seconds_between(clock_time(_EPOCH), time))
+    return F.timestamp_micros(_microseconds_between(clock_time(_EPOCH), time))
 
 
 def month_start(time: Column | str) -> Column:

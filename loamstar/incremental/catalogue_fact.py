@@ -58,6 +58,7 @@ class CatalogueFact:
                 f"{list(_KINDS).index(name)} AS kind", "id", "id AS plant_id" if name == "plants" else "plant_id"
             )
             for name, table in tables.items()
+            if name in _KINDS
         )
         members = members.dropna().distinct()
         if self.members.exists():

@@ -34,6 +34,13 @@ def _stage(source: ParquetFolder, layers: Layers) -> None:
     )
 
 
+def stage_layer(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the staged layer alone, and return the owned plants as it holds them."""
+    source, layers, _ = _places(spark, source_dir, work_dir)
+    _stage(source, layers)
+    return layers.staged.read("dim_user_plants")
+
+
 def extract_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the raw and staged layers, and count what was read, removed and written per table."""
     source, layers, _ = _places(spark, source_dir, work_dir)

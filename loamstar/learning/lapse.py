@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamstar.functions.times import clock_time, seconds_between
+from loamstar.functions.times import clock_time, hours_between
 from loamstar.sources.scratch import materialize
 
 PERIOD_DAYS = 28
@@ -34,7 +34,7 @@ _DIGITS = 6
 
 def user_snapshots(waterings: DataFrame, cutoff: datetime) -> DataFrame:
     """``FEATURES`` and outcome of the recently active users, at the cutoff and ``periods_back`` before it."""
-    days_before = F.ceil(seconds_between(F.col("created_at"), clock_time(cutoff)).cast("double") / 86400)
+    days_before = F.ceil(hours_between(F.col("created_at"), clock_time(cutoff)) / 24)
     daily = (
         waterings.where(F.isnotnull("user_id") & (days_before > -PERIOD_DAYS))
         .groupBy("user_id", days_before.alias("days_before"))

@@ -18,6 +18,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def rename_keys(table: DataFrame, entity: str) -> DataFrame:
+    """Call ``id`` and ``name``, where the table has them, ``<entity>_id`` and ``<entity>_name``."""
+    return table.withColumnsRenamed({"id": f"{entity}_id", "name": f"{entity}_name"})
+
+
 def suffix_collisions(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], suffixes: tuple[str, str]
 ) -> tuple[DataFrame, DataFrame]:

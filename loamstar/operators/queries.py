@@ -9,12 +9,23 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loamstar.operators import cleanse, joins, products, profile
-from loamstar.schemas import DEFAULT_RUN_TIME
+from loamstar.schemas import CREDENTIAL_COLUMNS, DEFAULT_RUN_TIME
 from loamstar.sources.folders import ParquetFolder, publish, read_application, read_source, read_sources
 
 log = logging.getLogger(__name__)
 
 
+def project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The accounts, cut down to the columns that hold no credentials."""
+    users = read_source(spark, source_dir, "users")
+    return users.select([name for name in users.columns if name not in CREDENTIAL_COLUMNS])
+
+
+def rename_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The plants, with their id and name under the names that other tables know them by."""
+    return joins.rename_keys(read_source(spark, source_dir, "plants"), "plant")
+
+
 def fill_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     """The plants' characteristics with 0 for every null or NaN number."""
     return cleanse.fill_numeric(read_source(spark, source_dir, "plant_characteristics"))

@@ -5,14 +5,14 @@ Cleansing comes before the lookups, so a row whose parent is gone stays, with a
 
 from pyspark.sql import DataFrame
 
-from loamstar.operators.joins import lookup
+from loamstar.operators.joins import lookup, rename_keys
 from loamstar.plans.inputs import ModelInputs
 from loamstar.schemas import AUDIT_COLUMNS, CREDENTIAL_COLUMNS
 
 
 def with_user_name(rows: DataFrame, inputs: ModelInputs) -> DataFrame:
     """Add ``user_name`` by ``user_id``."""
-    return lookup(rows, inputs.table("users", "name").toDF("user_id", "user_name"), "user_id")
+    return lookup(rows, rename_keys(inputs.table("users", "name"), "user"), "user_id")
 
 
 def with_plant_name(rows: DataFrame, inputs: ModelInputs) -> DataFrame:
@@ -20,7 +20,7 @@ def with_plant_name(rows: DataFrame, inputs: ModelInputs) -> DataFrame:
     if "plant_name" in rows.columns:
         return rows.withColumn("plant_name", inputs.plant_name("plant_name"))
     names = inputs.table("plants", "name").select("id", inputs.plant_name("name"))
-    return lookup(rows, names.withColumnRenamed("id", "plant_id"), "plant_id")
+    return lookup(rows, rename_keys(names, "plant"), "plant_id")
 
 
 def _named_activity(inputs: ModelInputs, source: str, key: str, plant: str, *own: str) -> DataFrame:
@@ -29,7 +29,7 @@ def _named_activity(inputs: ModelInputs, source: str, key: str, plant: str, *own
 
 
 def _accounts(inputs: ModelInputs, source: str, role: str) -> DataFrame:
-    accounts = inputs.table(source).withColumnsRenamed({"id": f"{role}_id", "name": f"{role}_name"})
+    accounts = rename_keys(inputs.table(source), role)
     return accounts if inputs.credentials else accounts.drop(*CREDENTIAL_COLUMNS)
 
 
@@ -67,8 +67,7 @@ def dim_watering_histories(inputs: ModelInputs) -> DataFrame:
 
 def dim_customize_watering_reminders(inputs: ModelInputs) -> DataFrame:
     """The watering alarms that users have set. No fact points to them."""
-    alarms = inputs.table("customize_watering_reminders")
-    return alarms.withColumnRenamed("id", "customize_watering_reminder_id")
+    return rename_keys(inputs.table("customize_watering_reminders"), "customize_watering_reminder")
 
 
 def dim_plants(inputs: ModelInputs) -> DataFrame:
@@ -86,8 +85,7 @@ def dim_plants(inputs: ModelInputs) -> DataFrame:
         "additional_tips",
         *AUDIT_COLUMNS,
     )
-    plants = plants.withColumn("name", inputs.plant_name("name"))
-    plants = plants.withColumnsRenamed({"id": "plant_id", "name": "plant_name"})
+    plants = rename_keys(plants.withColumn("name", inputs.plant_name("name")), "plant")
     return _name_in_place_of_key(plants, inputs, "plant_category_id", "plant_categories", "plant_category")
 
 

@@ -1,6 +1,6 @@
 """Checks of the keys that tie tables together, in the source and in the built stars."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -36,12 +36,12 @@ class KeyCoverage(NamedTuple):
     unused_keys: int = 0
 
 
-def _key_values(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
+def _key_values(read: Callable[[str], DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
     """All values of the (table, column) pairs as ``key``, with the pair's ``number``. A table is read once."""
 
     def values_of(name: str) -> DataFrame:
         own = [f"({n}L AS number, {column} AS key)" for n, (table, column) in enumerate(columns) if table == name]
-        return tables[name].selectExpr(f"inline(array({', '.join(own)}))")
+        return read(name).selectExpr(f"inline(array({', '.join(own)}))")
 
     return union_all(values_of(name) for name in dict(columns))
 
@@ -51,7 +51,7 @@ def orphan_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = [
         (name, column) for name in tables for column in tables[name].columns if PARENT_TABLES.get(column) in tables
     ]
-    used = _key_values(tables, columns).groupBy("number", "key").agg(F.count("*").alias("rows"))
+    used = _key_values(tables.__getitem__, columns).groupBy("number", "key").agg(F.count("*").alias("rows"))
     listed = [_ForeignKey(n, name, column, PARENT_TABLES[column]) for n, (name, column) in enumerate(columns)]
     foreign_keys = report_frame(used.sparkSession, listed, _ForeignKey)
     parents = union_all(
@@ -73,10 +73,10 @@ def orphan_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     return lookup(foreign_keys, counts, "number").drop("number").fillna(0)
 
 
-def check_fact_keys(models: Mapping[str, DataFrame]) -> list[KeyCoverage]:
-    """Per key column of the facts, how it covers its dimension. Raises ``DanglingKeys`` if any dangles."""
-    in_facts = _key_values(models, [(key.fact, key.column) for key in FACT_KEYS])
-    in_dimensions = _key_values(models, [(key.dimension, key.column) for key in FACT_KEYS])
+def check_fact_keys(read: Callable[[str], DataFrame]) -> list[KeyCoverage]:
+    """How each fact key covers its dimension, among the models that ``read`` gives. Raises if a key dangles."""
+    in_facts = _key_values(read, [(key.fact, key.column) for key in FACT_KEYS])
+    in_dimensions = _key_values(read, [(key.dimension, key.column) for key in FACT_KEYS])
     counts = (
         union_all([in_facts.withColumn("in_fact", F.lit(True)), in_dimensions.withColumn("in_fact", F.lit(False))])
         .groupBy("number", "key")

@@ -61,7 +61,7 @@ def fact_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     builders = plan_models(spark, ModelInputs.from_dump(spark, source_dir))
     names = sorted({name for key in FACT_KEYS for name in (key.fact, key.dimension)})
     models = in_parallel(spark, lambda name: builders[name](), names)
-    return report_frame(spark, keys.check_fact_keys(models), keys.KeyCoverage)
+    return report_frame(spark, keys.check_fact_keys(models.__getitem__), keys.KeyCoverage)
 
 
 def activity_fanout_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

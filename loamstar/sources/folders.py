@@ -58,11 +58,18 @@ class TableFolder(ABC):
 class ParquetFolder(TableFolder):
     extension = ".parquet"
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._written: dict[str, StructType] = {}
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(name))
+        # Knowing the schema of what was just written saves the job that would look it up.
+        reader = self.spark.read.schema(self._written[name]) if name in self._written else self.spark.read
+        return reader.parquet(self.location(name))
 
     def write(self, name: str, table: DataFrame) -> None:
         table.write.mode("overwrite").parquet(self.location(name))
+        self._written[name] = table.schema
 
 
 class CsvFolder(TableFolder):
@@ -90,6 +97,12 @@ class CsvFolder(TableFolder):
         csv.write_csv(table, self.location(name))
 
 
+def open_folder(spark: SparkSession, path: str) -> TableFolder:
+    """An existing folder of tables: its CSV tables if it has any, else its Parquet tables."""
+    folder = CsvFolder(spark, path)
+    return folder if folder.names() else ParquetFolder(spark, path)
+
+
 def require_apart(*places: Source) -> None:
     """Refuse to use one folder in two roles, where a job would overwrite tables that it still needs."""
     folders = [place for place in places if isinstance(place, TableFolder)]
@@ -99,10 +112,9 @@ def require_apart(*places: Source) -> None:
 
 def publish(table: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
     """Overwrite a Parquet table in ``output_dir``, or else in a scratch folder, and return a scan of it."""
-    spark = table.sparkSession
-    folder = ParquetFolder(spark, output_dir or scratch_folder(spark, "output"))
+    folder = ParquetFolder(table.sparkSession, output_dir or scratch_folder(table.sparkSession, "output"))
     folder.write(name, table)
-    return spark.read.schema(table.schema).parquet(folder.location(name))
+    return folder.read(name)
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
