@@ -28,6 +28,12 @@ def plant_care_sheets(spark: SparkSession, source_dir: str, output_dir: str | No
     return publish(catalogue.plant_care_sheets(*tables), "plant_care_sheets", output_dir)
 
 
+def care_sheet_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The steps, questions and schedules of the care sheets, one to a row."""
+    names = "plant_instructions", "plant_faqs", "plant_reminders"
+    return catalogue.care_sheet_entries(*read_sources(spark, source_dir, *names))
+
+
 def weather_advice(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each watering schedule advises in each kind of weather."""
     return catalogue.weather_advice(read_source(spark, source_dir, "plant_reminders"))

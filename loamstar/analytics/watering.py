@@ -59,8 +59,8 @@ def watering_rounds(waterings: DataFrame) -> DataFrame:
 def watering_to_planting(waterings: DataFrame, plantings: DataFrame, plants: DataFrame) -> DataFrame:
     """Each watering with its user's latest planting of that plant name up to then, and the plant's age."""
     watered = with_catalogue_name(each_once(waterings, *_USER_AND_PLANT, "created_at"), plants)
-    planted = each_once(plantings, "user_id", "plant_name", "created_at").withColumn(
-        "plant_name", empty_to_null(warehouse_plant_name("plant_name"))
+    planted = plantings.select(
+        "id", "user_id", "created_at", empty_to_null(warehouse_plant_name("plant_name")).alias("plant_name")
     )
     matched = as_of_join(watered, planted, ["user_id", "plant_name"], "created_at", "id", "planting")
     return matched.selectExpr(

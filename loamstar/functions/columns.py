@@ -1,6 +1,8 @@
-"""Picking columns by name and by type, for operators that follow a table's schema."""
+"""Picking and changing columns by name and by type, for operators that follow a table's schema."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
 FLOATS = (FloatType, DoubleType)
@@ -14,3 +16,9 @@ def quoted(name: str) -> str:
 def columns_of_type(table: DataFrame, *types: type) -> list[str]:
     """The names of the columns that have one of ``types``, in table order."""
     return [field.name for field in table.schema if isinstance(field.dataType, types)]
+
+
+def map_columns(table: DataFrame, names: Iterable[str], change: Callable[[str], Column]) -> DataFrame:
+    """Replace each of the columns ``names`` with ``change`` of its quoted name, in one projection."""
+    changed = {name: change(quoted(name)) for name in names}
+    return table.withColumns(changed) if changed else table

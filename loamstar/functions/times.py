@@ -21,7 +21,7 @@ def clock_time(moment: datetime) -> Column:
 
 
 def parse_timestamp(text: str) -> Column:
-    """Parse a text column at minute, second or fractional precision. Anything else gives null."""
+    """Parse the named column at minute, second or fractional precision. Anything else gives null."""
     column = F.col(text)
     return F.when(column.rlike(_TIME_TEXT), column.try_cast("timestamp_ntz"))
 

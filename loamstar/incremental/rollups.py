@@ -1,6 +1,4 @@
-"""Summaries of the waterings that stay right however late or often a row arrives."""
-
-from collections.abc import Callable
+"""A summary of the waterings that stays right however late or often a row arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,20 +6,6 @@ from pyspark.sql import functions as F
 from loamstar.sources.stored import DatedTable
 
 
-def refresh_touched_days(
-    batch: DataFrame, log: DatedTable, summary: DatedTable, summarize: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Add the batch's new ids to ``log``, and summarize anew just the days that the batch falls on.
-
-    Recounting, unlike adding to the counts, keeps distinct counts exact and makes a repeat harmless,
-    also after a failure between the two writes. Rows without a date are left out.
-    """
-    batch = batch.dropna(subset=log.dated_by)
-    days = log.days_of(batch)
-    log.append(log.unseen(batch, "id", days))
-    summary.replace_days(summarize(log.read_days(days)), days)
-
-
 class DailyWaterings:
     """Waterings and distinct gardeners per day and plant, stored by day. ``period`` files the log behind it."""
 
@@ -33,13 +17,17 @@ class DailyWaterings:
         return self.summary.read()
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Rewrite the days that ``batch`` touches, marking them as ``written_by`` its ``number``."""
-
-        def summarize(waterings: DataFrame) -> DataFrame:
-            return waterings.groupBy(F.to_date("created_at").alias("watered_on"), "plant_id").agg(
-                F.count("*").alias("waterings"),
-                F.count_distinct("user_id").alias("gardeners"),
-                F.lit(number).cast("long").alias("written_by"),
-            )
-
-        refresh_touched_days(batch.select("id", "user_id", "plant_id", "created_at"), self.log, self.summary, summarize)
+        """Log the batch's new waterings and recount the days that it touches, as ``written_by`` its ``number``.
+
+        Recounting, unlike adding, keeps the distinct counts exact and makes a repeat harmless, also
+        after a failure between the two writes. Waterings without a time are left out.
+        """
+        batch = batch.select("id", "user_id", "plant_id", "created_at").dropna(subset="created_at")
+        days = self.log.days_of(batch)
+        self.log.append(self.log.unseen(batch, "id", days))
+        counts = (
+            self.log.read_days(days)
+            .groupBy(F.to_date("created_at").alias("watered_on"), "plant_id")
+            .agg(F.count("*").alias("waterings"), F.count_distinct("user_id").alias("gardeners"))
+        )
+        self.summary.replace_days(counts.withColumn("written_by", F.lit(number).cast("long")), days)

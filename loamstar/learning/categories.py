@@ -1,7 +1,8 @@
 """Suggesting a plant's category from its description, with naive Bayes over its words."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,11 @@ from loamstar.sources.scratch import materialize
 # One plant in this many is kept out of training, to measure accuracy on.
 HOLD_OUT_EVERY = 5
 
-# Words are hashed to this many features, so the model's size doesn't grow with the vocabulary.
-WORD_FEATURES = 2**14
+# The model knows the commonest words, so its size doesn't grow with the catalogue.
+VOCABULARY_SIZE = 2**16
+
+# A word that every description is given, so that there is a vocabulary even if all are blank.
+_OPENING = "^"
 
 
 def _examples(plants: DataFrame, categories: DataFrame) -> DataFrame:
@@ -26,14 +30,13 @@ def _examples(plants: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("id").alias("plant_id"),
         "known_category_id",
         (F.col("id") % HOLD_OUT_EVERY == 0).alias("held_out"),
-        F.coalesce(words, F.array()).alias("words"),
+        F.array_prepend(F.coalesce(words, F.array()), _OPENING).alias("words"),
     )
 
 
 def suggest_categories(plants: DataFrame, categories: DataFrame) -> DataFrame:
     """Every plant's likeliest category and the model's confidence in it; null if no plant has a known one."""
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
-    examples = hashing.transform(materialize(_examples(plants, categories)))
+    examples = materialize(_examples(plants, categories))
     described = ["plant_id", "known_category_id", "held_out"]
     training = examples.where("known_category_id IS NOT NULL AND NOT held_out")
     # The categories are a short, fixed list.
@@ -42,7 +45,8 @@ def suggest_categories(plants: DataFrame, categories: DataFrame) -> DataFrame:
         return examples.selectExpr(*described, "bigint(NULL) AS suggested_category_id", "double(NULL) AS confidence")
     labels = F.lit(learned).cast("array<bigint>")
     labelled = training.withColumn("label", F.array_position(labels, F.col("known_category_id")) - 1)
-    model = NaiveBayes(smoothing=0.05).fit(labelled)
+    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    model = Pipeline(stages=[vocabulary, NaiveBayes()]).fit(labelled)
     return model.transform(examples).select(
         *described,
         F.get(labels, F.col("prediction").cast("int")).alias("suggested_category_id"),

@@ -25,7 +25,7 @@ def popularity_rules(ownerships: DataFrame) -> DataFrame:
     """Rules that hold for everybody, marked by a null ``owned_id``: each plant's share of all users."""
     users = ownerships.agg(F.count_distinct("user_id")).scalar()
     owners = ownerships.groupBy("plant_id").agg(F.count("*").alias("owners"))
-    return owners.select(F.lit(None).cast("long").alias("owned_id"), "plant_id", (F.col("owners") / users).alias("score"))
+    return owners.select(F.expr("bigint(NULL) AS owned_id"), "plant_id", (F.col("owners") / users).alias("score"))
 
 
 def learn_rules(ownerships: DataFrame) -> DataFrame:

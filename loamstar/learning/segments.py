@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamstar.analytics.common import count_children
-from loamstar.session import in_parallel
 from loamstar.sources.scratch import materialize
 
 SEGMENTS = 5
-RESTARTS = 4
+MAX_STARTS = 20
 
 COUNTS = ("owned_plants", "plantings", "waterings")
 
@@ -32,21 +31,19 @@ def _nearest(centres: list[list[float]]) -> Column:
 
 
 def _learn_centres(activity: DataFrame, segments: int) -> list[list[float]]:
-    """The best of several k-means runs. Users with equal counts enter as one weighted point."""
+    """Centres of which none is without users. Users with equal counts enter as one weighted point."""
     points = materialize(activity.groupBy(*COUNTS).agg(F.count("*").alias("users")))
     point = F.array(*[F.log1p(count) for count in COUNTS])
     few = points.select(point).take(segments + 1)
     if len(few) <= segments:
         return sorted(centre for (centre,) in few)
     examples = points.select(array_to_vector(point).alias("features"), "users")
-
-    def fit(seed: int) -> tuple[int, float, list[list[float]]]:
-        model = KMeans(k=segments, weightCol="users", seed=seed, initSteps=segments, maxIter=100, tol=0.005).fit(examples)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-        unused = segments - points.select(_nearest(centres)).distinct().count()
-        return unused, model.summary.trainingCost, centres
-
-    return min(in_parallel(activity.sparkSession, fit, range(RESTARTS)).values())[-1]
+    for seed in range(MAX_STARTS):
+        kmeans = KMeans(k=segments, weightCol="users", seed=seed, initSteps=segments, maxIter=100, tol=0.005)
+        centres = [centre.tolist() for centre in kmeans.fit(examples).clusterCenters()]
+        if points.select(_nearest(centres)).distinct().count() == segments:
+            return centres
+    raise RuntimeError(f"k-means left a segment empty from each of {MAX_STARTS} starts")
 
 
 def segment_gardeners(

@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, TimestampNTZType, TimestampType
 
-from loamstar.functions.columns import FLOATS, columns_of_type, quoted
-from loamstar.functions.text import MISSING_TEXT, text_cleaner
+from loamstar.functions.columns import FLOATS, columns_of_type, map_columns, quoted
+from loamstar.functions.text import MISSING_TEXT, empty_to_null, text_cleaner
 from loamstar.functions.times import as_utc_instant, clock_time, parse_timestamp
 from loamstar.schemas import AUDIT_COLUMNS, TIME_COLUMNS
 
 UNKNOWN_KEY = -1
 COPIES = "_copies"
 
+# The time of the run would claim a watering that never took place.
+NEVER_FILLED = ("last_watered_at",)
+
 
 def _fill(table: DataFrame, value: int | str, types: tuple[type, ...], exclude: Collection[str]) -> DataFrame:
     names = [quoted(name) for name in columns_of_type(table, *types) if name not in exclude]
@@ -31,22 +34,19 @@ def fill_unknown_keys(fact: DataFrame) -> DataFrame:
     return _fill(fact, UNKNOWN_KEY, (IntegralType, *FLOATS), ())
 
 
-def fill_text(table: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
+def fill_text(table: DataFrame) -> DataFrame:
     """Null text becomes a dash. Empty text stays."""
-    return _fill(table, MISSING_TEXT, (StringType,), exclude)
+    return _fill(table, MISSING_TEXT, (StringType,), ())
 
 
 def fill_timestamps(table: DataFrame, run_time: datetime, exclude: Collection[str] = ()) -> DataFrame:
     """Null timestamps become ``run_time``, which is taken as UTC in columns of instants."""
-    now = clock_time(run_time)
-    instants = columns_of_type(table, TimestampType)
-    return table.withColumns(
-        {
-            name: F.coalesce(quoted(name), as_utc_instant(now) if name in instants else now)
-            for name in columns_of_type(table, TimestampNTZType, TimestampType)
-            if name not in exclude
-        }
+    clock_times, instants = (
+        [name for name in columns_of_type(table, kind) if name not in exclude]
+        for kind in (TimestampNTZType, TimestampType)
     )
+    table = map_columns(table, clock_times, lambda time: F.coalesce(time, clock_time(run_time)))
+    return map_columns(table, instants, lambda time: F.coalesce(time, as_utc_instant(clock_time(run_time))))
 
 
 def backfill_audit(table: DataFrame, run_time: datetime) -> DataFrame:
@@ -56,25 +56,16 @@ def backfill_audit(table: DataFrame, run_time: datetime) -> DataFrame:
 
 def clean_text_columns(table: DataFrame, passes: int = 1, placeholder: str | None = None) -> DataFrame:
     """Turn every text column into plain text; see ``text_cleaner``."""
-    names = columns_of_type(table, StringType)
-    if not names:
-        return table
-    clean = text_cleaner(passes, placeholder)
-    return table.withColumns({name: clean(quoted(name)) for name in names})
+    return map_columns(table, columns_of_type(table, StringType), text_cleaner(passes, placeholder))
 
 
 def empty_text_to_null(table: DataFrame) -> DataFrame:
     """Empty text becomes null in every text column, as it does on a trip through CSV."""
-    names = columns_of_type(table, StringType)
-    return table.withColumns({name: F.expr(f"nullif({quoted(name)}, '')") for name in names})
-
+    return map_columns(table, columns_of_type(table, StringType), empty_to_null)
 
-def clean_values(table: DataFrame, run_time: datetime) -> DataFrame:
-    """Fill missing values by type, then remove markup.
 
-    ``last_watered_at`` is not filled: the time of the run would claim a watering that never was.
-    """
-    unfilled = {"last_watered_at"}
+def clean_values(table: DataFrame, run_time: datetime, unfilled: Collection[str] = NEVER_FILLED) -> DataFrame:
+    """Fill missing values by type, except the numbers and timestamps ``unfilled``, then remove markup."""
     filled = fill_timestamps(fill_text(fill_numeric(table, unfilled)), run_time, unfilled)
     return clean_text_columns(filled)
 
@@ -95,9 +86,9 @@ def tally_copies(counted: DataFrame, seen: Observation) -> DataFrame:
     return counted.observe(seen, *totals).drop(COPIES)
 
 
-def cleanse_table(table: DataFrame, run_time: datetime) -> DataFrame:
+def cleanse_table(table: DataFrame, run_time: datetime, unfilled: Collection[str] = NEVER_FILLED) -> DataFrame:
     """Fill missing values, remove markup, and drop the rows that are then repeated."""
-    return drop_duplicate_rows(clean_values(table, run_time))
+    return drop_duplicate_rows(clean_values(table, run_time, unfilled))
 
 
 def floats_to_integers(table: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
@@ -105,13 +96,13 @@ def floats_to_integers(table: DataFrame, columns: Collection[str] | None = None)
     names = columns_of_type(table, *FLOATS) if columns is None else columns
     # The cast alone would clamp 2**63 itself to the greatest integer.
     truncated = "CASE WHEN {0} < pow(2, 63) THEN try_cast({0} AS bigint) END"
-    return table.withColumns({name: F.expr(truncated.format(quoted(name))) for name in names})
+    return map_columns(table, names, lambda number: F.expr(truncated.format(number)))
 
 
 def parse_time_columns(table: DataFrame, columns: Collection[str] = TIME_COLUMNS) -> DataFrame:
     """Parse those of ``columns`` that the table holds as text."""
     names = [name for name in columns_of_type(table, StringType) if name in columns]
-    return table.withColumns({name: parse_timestamp(quoted(name)) for name in names})
+    return map_columns(table, names, parse_timestamp)
 
 
 def normalize_types(table: DataFrame, run_time: datetime) -> DataFrame:

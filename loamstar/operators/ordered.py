@@ -5,6 +5,8 @@ A plain window hands all rows of a key to one task. None of these operators does
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -97,10 +99,11 @@ def as_of_join(
     wins. Null keys and times match nothing. No pairs are formed: both tables share one timeline.
     """
     details = [column for column in states.columns if column not in (*keys, time)]
-    states = states.dropna(subset=[*keys, time]).select(*keys, time, F.struct(time, *details).alias("_state"))
+    usable = reduce(and_, [F.isnotnull(column) for column in (*keys, time)])
+    states = states.groupBy(*keys, time).agg(F.max(F.when(usable, F.struct(time, *details))).alias("_state"))
     # States have no event id, and nulls sort first: a state precedes the events of the same time.
     timeline = with_running(union_all([events, states]), keys, [time, event_id], **{name: greatest_before("_state")})
-    return timeline.where(F.isnull("_state")).drop("_state")
+    return timeline.where(F.isnotnull(event_id)).drop("_state")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

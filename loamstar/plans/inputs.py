@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loamstar.functions.columns import columns_of_type
+from loamstar.functions.columns import columns_of_type, map_columns
 from loamstar.functions.text import MISSING_TEXT, WAREHOUSE_PASSES, canonical_name, plain_text
 from loamstar.operators import cleanse
 from loamstar.schemas import COPIED_ID_TABLES, DEFAULT_RUN_TIME, TIME_COLUMNS, UNIQUE_ID_TABLES
@@ -54,8 +54,7 @@ class ModelInputs:
         cleaned = self._clean(rows)
         # Text that only tells versions apart is shuffled as a digest.
         unwanted = [column for column in columns_of_type(cleaned, StringType) if column not in wanted]
-        digests = {column: F.unhex(F.sha2(column, 256)) for column in unwanted}
-        return cleaned.withColumns(digests).distinct().select(*wanted)
+        return map_columns(cleaned, unwanted, lambda text: F.unhex(F.sha2(text, 256))).distinct().select(*wanted)
 
     def plant_name(self, column: str) -> Column:
         """A cleansed plant name as the models show it."""
@@ -67,6 +66,5 @@ class ModelInputs:
         else:
             # Time text is parsed after the first pass, so it gets no second.
             times = [column for column in columns_of_type(rows, StringType) if column in TIME_COLUMNS]
-            rows = cleanse.fill_numeric(rows).withColumns({column: plain_text(column) for column in times})
-            passes = WAREHOUSE_PASSES
+            rows, passes = map_columns(cleanse.fill_numeric(rows), times, plain_text), WAREHOUSE_PASSES
         return cleanse.clean_text_columns(cleanse.normalize_types(rows, self.run_time), passes, MISSING_TEXT)

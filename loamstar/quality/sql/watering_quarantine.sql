@@ -1,6 +1,9 @@
 WITH checked AS (
     SELECT DISTINCT *, list_filter([
-        CASE WHEN user_id IS NULL THEN 'missing_user' WHEN user_id NOT IN (SELECT id FROM users) THEN 'unknown_user' END,
+        CASE
+            WHEN user_id IS NULL THEN 'missing_user'
+            WHEN user_id NOT IN (SELECT id FROM users) THEN 'unknown_user'
+        END,
         CASE
             WHEN plant_id IS NULL THEN 'missing_plant'
             WHEN plant_id NOT IN (SELECT id FROM plants) THEN 'unknown_plant'

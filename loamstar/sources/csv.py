@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from loamstar.functions.columns import FLOATS, columns_of_type, quoted
+from loamstar.functions.columns import FLOATS, columns_of_type, map_columns
 from loamstar.operators.profile import column_statistics
 from loamstar.sources import files
 
@@ -38,8 +38,8 @@ END"""
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV files, and note their schema in it. NaN is written as missing."""
-    floats = {name: F.nanvl(quoted(name), F.lit(None)) for name in columns_of_type(table, *FLOATS)}
-    table.withColumns(floats).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    without_nan = map_columns(table, columns_of_type(table, *FLOATS), lambda number: F.nanvl(number, F.lit(None)))
+    without_nan.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
     files.write_note(table.sparkSession, f"{path}/{_SCHEMA_NOTE}", table.schema.jsonValue())
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from loamstar.analytics.common import with_category_id
 from loamstar.analytics.watering import LONGEST_PAUSE_IN_ROUND, watering_rounds
 from loamstar.functions.times import slot_start
-from loamstar.incremental.rollups import refresh_touched_days
 from loamstar.operators.cleanse import backfill_audit, fill_numeric
 from loamstar.operators.joins import lookup, union_all
 from loamstar.operators.products import fanout_join
@@ -50,7 +49,7 @@ class WateringDimension:
 
 
 class WateringWindows:
-    """Waterings per plant category in the twelve-hour windows of the refresh, and how many came too late for theirs."""
+    """Waterings per plant category in the twelve-hour windows of the refresh, and how many were stored late."""
 
     def __init__(self, spark: SparkSession, path: str, plants: DataFrame, period: str = "day"):
         self.log = DatedTable(spark, f"{path}/waterings", "created_at", period)
@@ -61,15 +60,35 @@ class WateringWindows:
         return self.counts.read()
 
     def apply(self, waterings: DataFrame) -> None:
-        refresh_touched_days(waterings.drop("user_id"), self.log, self.counts, self._count)
+        """Log the new waterings under an entry number, then add all entries that the counts don't hold yet.
+
+        The counts are stored together with their last entry's number, so a crash between the two
+        writes neither loses nor doubles any.
+        """
+        entry = (self.log.label() or 0) + 1
+        fresh = self.log.unseen(waterings.drop("user_id").dropna(subset="created_at"), "id")
+        self.log.append(fresh.withColumn("entry", F.lit(entry)), entry)
+
+        added = self._count(self.log.read().where(F.col("entry") > (self.counts.label() or 0)))
+        if not self.counts.exists():
+            self.counts.append(added, entry)
+            return
+        added = materialize(added)
+        days = self.counts.days_of(added)
+        self.counts.replace_days(self._total(self.counts.read_days(days).union(added)), days, entry)
 
     def _count(self, waterings: DataFrame) -> DataFrame:
-        return (
+        return self._total(
             with_category_id(waterings, self.plants)
             .withColumn("window_start", slot_start(F.col("created_at"), REFRESH_WINDOW))
             .withColumn("window_end", F.col("window_start") + F.lit(REFRESH_WINDOW))
-            .groupBy("window_start", "window_end", "plant_category_id")
-            .agg(F.count("*").alias("waterings"), F.expr("count_if(updated_at >= window_end) AS late_waterings"))
+            .selectExpr("*", "1 AS waterings", "if(updated_at >= window_end, 1, 0) AS late_waterings")
+        )
+
+    @staticmethod
+    def _total(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "window_end", "plant_category_id").agg(
+            F.sum("waterings").alias("waterings"), F.sum("late_waterings").alias("late_waterings")
         )
 
 
@@ -138,8 +157,9 @@ class EarlyWaterings:
         return self.matches.read()
 
     def apply(self, owned: DataFrame, waterings: DataFrame) -> None:
-        added = owned.selectExpr("id AS my_plant_id", "created_at AS added_at", *_USER_AND_PLANT).dropna()
-        watered = waterings.selectExpr("id AS watering_history_id", "created_at AS watered_at", *_USER_AND_PLANT).dropna()
+        columns = ["id", "created_at", *_USER_AND_PLANT]
+        added = owned.select(columns).dropna().toDF("my_plant_id", "added_at", *_USER_AND_PLANT)
+        watered = waterings.select(columns).dropna().toDF("watering_history_id", "watered_at", *_USER_AND_PLANT)
         added_on, watered_on = self.additions.days_of(added), self.waterings.days_of(watered)
         self.additions.append(self.additions.unseen(added, added.columns, added_on))
         self.waterings.append(self.waterings.unseen(watered, "watering_history_id", watered_on))

@@ -51,8 +51,9 @@ def start(
     )
 
     def apply(batch: DataFrame, _: int) -> None:
+        parts = [batch.where(F.col("_table") == table).select(SOURCE_SCHEMAS[table].names) for table in inboxes]
         with scratch_scope():
-            feed.apply(*[batch.where(F.col("_table") == table).select(*SOURCE_SCHEMAS[table].names) for table in inboxes])
+            feed.apply(*parts)
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     return streams.writeStream.foreachBatch(apply).option("checkpointLocation", progress_dir).trigger(**trigger).start()

@@ -26,7 +26,9 @@ def test_column_cardinality(spark, dump):
 
 def test_active_gardeners(spark, dump):
     exact = connect(dump).sql("""
-        WITH active AS (SELECT DISTINCT created_at::DATE AS d, user_id FROM watering_histories WHERE user_id IS NOT NULL)
+        WITH active AS (
+            SELECT DISTINCT created_at::DATE AS d, user_id FROM watering_histories WHERE user_id IS NOT NULL
+        )
         SELECT days.d, count(DISTINCT user_id) FILTER (days.d = active.d),
             count(DISTINCT user_id) FILTER (days.d - active.d < 7), count(DISTINCT user_id)
         FROM (SELECT DISTINCT d FROM active) days JOIN active ON active.d BETWEEN days.d - 27 AND days.d

@@ -62,7 +62,8 @@ def test_administrators_are_modelled_and_credentials_can_be_left_out(warehouse):
     assert rows_of(warehouse.read("dim_admins").select("admin_name", F.unix_seconds("created_at"))) == [
         ("Root", RUN_SECONDS)
     ]
-    assert set(CREDENTIAL_COLUMNS).isdisjoint(warehouse.read("dim_users").columns + warehouse.read("dim_admins").columns)
+    for name in ("dim_users", "dim_admins"):
+        assert set(CREDENTIAL_COLUMNS).isdisjoint(warehouse.read(name).columns)
 
 
 def test_a_dangling_fact_key_fails_the_check(warehouse, capsys):

@@ -21,11 +21,10 @@ def gardens_of(pairs):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [queries.recommend_plants, queries.predict_watering_lapse, queries.gardener_segments, queries.suggest_plant_category],
+    "name", ["recommend_plants", "predict_watering_lapse", "gardener_segments", "suggest_plant_category"]
 )
-def test_empty_tables_give_no_rows(spark, query, empty_dump):
-    assert query(spark, empty_dump).count() == 0
+def test_empty_tables_give_no_rows(spark, name, empty_dump):
+    assert getattr(queries, name)(spark, empty_dump).count() == 0
 
 
 def test_suggestions_equal_scoring_every_plant_for_every_user(spark):

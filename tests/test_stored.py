@@ -58,10 +58,21 @@ def test_replacing_days_touches_no_other_period(spark, tmp_path, period):
     assert rows_of(table.unseen(spark.createDataFrame(rows * 2, columns), "id")) == [rows[0], rows[3]]
 
 
+def test_a_period_that_appends_have_scattered_is_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("loamstar.sources.stored.MAX_FOLDERS_PER_PERIOD", 2)
+    table, rows = DatedTable(spark, str(tmp_path), "at"), [(0, JUNE_1), (1, MAY_1), (2, MAY_1), (3, MAY_1)]
+    for row in rows:
+        assert table.append(spark.createDataFrame([row], "id long, at timestamp_ntz"), label=row[0]) == 1
+    assert rows_of(table.read()) == rows
+    assert len(table.read().inputFiles()) == 2 and table.label() == 3
+
+
 def test_a_merge_keeps_the_newest_version_wherever_it_was_filed(spark, tmp_path):
     target = CurrentTable(spark, str(tmp_path))
-    target.apply(spark.createDataFrame([(1, MAY_1, MAY_1, "a"), (2, None, JUNE_1, "b"), (3, MAY_2, None, "c")], VERSIONS))
-    changes = spark.createDataFrame([(1, JUNE_1, MAY_2, None), (2, MAY_1, MAY_1, "stale"), (4, None, None, "d")], VERSIONS)
+    first = [(1, MAY_1, MAY_1, "a"), (2, None, JUNE_1, "b"), (3, MAY_2, None, "c")]
+    second = [(1, JUNE_1, MAY_2, None), (2, MAY_1, MAY_1, "stale"), (4, None, None, "d")]
+    target.apply(spark.createDataFrame(first, VERSIONS))
+    changes = spark.createDataFrame(second, VERSIONS)
     merged = rows_of(target.apply_and_report(changes))
     assert merged == [
         (1, JUNE_1, MAY_2, None, "updated"),
@@ -99,7 +110,8 @@ def test_the_catalogue_fact_grows_to_what_a_rebuild_gives(spark, tmp_path, monke
     children = {name: [(n, rng.choice([1, 2, 3, 9, None])) for n in range(24)] for name in CATALOGUE_KEYS}
 
     def delivery(plants, start, end):
-        tables = {name: spark.createDataFrame(rows[start:end], "id long, plant_id long") for name, rows in children.items()}
+        columns = "id long, plant_id long"
+        tables = {name: spark.createDataFrame(rows[start:end], columns) for name, rows in children.items()}
         return tables | {"plants": spark.createDataFrame([(plant,) for plant in plants], "id long")}
 
     def rebuilt(plants, end):
