@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamstar.operators.joins import union_all
+from loamstar.operators.profile import count_distinct_ids
 from loamstar.operators.versions import newest_versions
 from loamstar.plans.facts import CATALOGUE_KEYS
 from loamstar.schemas import AUDIT_COLUMNS
@@ -98,9 +99,9 @@ def dashboard_totals(read: Callable[[str], DataFrame]) -> DataFrame:
         [
             read("users").selectExpr("count(*) AS user_count", "count_if(is_active = 1) AS active_users"),
             read("plants").selectExpr("count(*) AS plant_count", "count_if(is_toxic = 1) AS toxic_plants"),
-            read("user_plants").selectExpr("count(DISTINCT id) AS user_plant_count"),
-            read("user_plant_histories").selectExpr("count(DISTINCT id) AS planting_count"),
-            read("watering_histories").selectExpr("count(DISTINCT id) AS watering_count"),
+            count_distinct_ids(read("user_plants"), "user_plant_count"),
+            count_distinct_ids(read("user_plant_histories"), "planting_count"),
+            count_distinct_ids(read("watering_histories"), "watering_count"),
             kinds_per_plant.selectExpr(f"count_if(kinds = {len(kinds)}) AS total_plants"),
         ]
     )

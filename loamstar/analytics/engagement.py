@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from loamstar.analytics.common import count_children, each_once
 from loamstar.functions.times import month_start
 from loamstar.operators.joins import lookup, union_all
+from loamstar.operators.profile import count_distinct_ids
 
 
 def daily_activity_trend(users: DataFrame, plantings: DataFrame, waterings: DataFrame) -> DataFrame:
     """Per day, its sign-ups, plantings, waterings and gardeners, with a weekly average and a running total."""
-    day = F.to_date("created_at").alias("activity_date")
-    watered = (
-        waterings.groupBy(day, "user_id")
-        .agg(F.count_distinct("id").alias("waterings"))
-        .groupBy("activity_date")
-        .agg(F.sum("waterings").alias("waterings"), F.count("user_id").alias("gardeners"))
+    counted = {
+        "signups": (users, "id"),
+        "plantings": (plantings, "id"),
+        "waterings": (waterings, "id"),
+        "gardeners": (waterings, "user_id"),
+    }
+    counts = union_all(
+        count_distinct_ids(table.withColumn("activity_date", F.to_date("created_at")), name, ["activity_date"], column)
+        for name, (table, column) in counted.items()
     )
-    signed_up = users.groupBy(day).agg(F.count("*").alias("signups"))
-    planted = plantings.groupBy(day).agg(F.count_distinct("id").alias("plantings"))
     daily = (
-        union_all([signed_up, planted, watered])
-        .where("activity_date IS NOT NULL")
+        counts.where("activity_date IS NOT NULL")
         .groupBy("activity_date")
-        .agg(*[F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("signups", "plantings", "waterings", "gardeners")])
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counted])
     )
     # The windows see one row per day of the calendar.
     calendar = Window.orderBy(F.unix_date("activity_date"))

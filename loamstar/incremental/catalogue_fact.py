@@ -78,5 +78,5 @@ def _new_combinations(members: DataFrame) -> DataFrame:
     )
     sides = [f"if(kind = {kind}, id, NULL) AS {column}" for kind, column in enumerate(_KINDS.values())]
     keys = ["plant_id", "first_new"]
-    combinations = Cogroup([taking_part.selectExpr(*keys, *sides)], keys).product(outer=False)
+    combinations = Cogroup.of([taking_part.selectExpr(*keys, *sides)], keys, outer=False).product()
     return combinations.select("plant_id", *CATALOGUE_KEYS.values())

@@ -8,7 +8,10 @@ from loamstar.operators.products import Cogroup
 from loamstar.sources.scratch import materialize
 
 _HOPS_PER_PASS = 3
-_STEPS_PER_TABLE = 4
+_STEPS_PER_TABLE = 5
+
+# Up to this many nodes, an id and a score for each are small enough to broadcast.
+_BROADCAST_NODES = 500_000
 
 
 def _with_least_neighbour(links: DataFrame, of: str, graph: DataFrame) -> DataFrame:
@@ -60,6 +63,8 @@ def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, steps: int, da
     scores = edges.groupBy(source).agg(degree, F.lit(1 / nodes).alias("score"))
     for step in range(1, steps + 1):
         shares = scores.selectExpr(source, "score / degree AS share")
+        if nodes <= _BROADCAST_NODES:
+            shares = F.broadcast(shares)
         scores = lookup(edges, shares, source).groupBy(target).agg(degree, received)
         if step % _STEPS_PER_TABLE == 0:
             scores = materialize(scores)
@@ -86,8 +91,8 @@ def shared_pairs(edges: DataFrame, holder: str, item: str) -> DataFrame:
     )
     listing = lookup(edges, items, "item").where("holder != largest.holder").select("holder", "item")
     pairs = (
-        Cogroup([listing.toDF("holder", "a"), listing.toDF("holder", "b")], "holder")
-        .product(outer=False)
+        Cogroup.of([listing.toDF("holder", "a"), listing.toDF("holder", "b")], "holder", outer=False)
+        .product()
         .where("a < b")
         .groupBy("a", "b")
         .agg(F.count("*").alias("listed"))

@@ -1,6 +1,6 @@
 """Table profiles. Each reads its table once and aggregates before anything is shuffled."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +61,17 @@ def row_count(table: DataFrame) -> DataFrame:
     return table.agg(F.count("*").alias("row_count"))
 
 
+def count_distinct_ids(table: DataFrame, name: str, by: Sequence[str] = (), column: str = "id") -> DataFrame:
+    """The exact number of distinct values of an integer column, as ``name``, overall or per group that has any.
+
+    Runs of 64 ids are folded into one word of bits before the shuffle. Ids are handed out in sequence,
+    so this shuffles a small fraction of what ``count_distinct`` does, and never more rows.
+    """
+    bit = F.expr(f"shiftleft(1L, int({column} & 63))")
+    words = table.where(F.isnotnull(column)).groupBy(*by, F.shiftright(column, 6)).agg(F.bit_or(bit).alias("bits"))
+    return words.groupBy(*by).agg(F.expr(f"nvl(sum(bit_count(bits)), 0) AS {name}"))
+
+
 def null_audit(table: DataFrame) -> DataFrame:
     """Per column, how many values are null or NaN."""
 

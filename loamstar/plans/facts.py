@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamstar.operators.cleanse import fill_unknown_keys
-from loamstar.operators.joins import attach_totals
+from loamstar.operators.joins import attach_totals, union_all
 from loamstar.operators.products import Cogroup
+from loamstar.operators.profile import count_distinct_ids
 from loamstar.plans.dimensions import with_plant_name, with_user_name
 from loamstar.plans.inputs import ModelInputs
+from loamstar.sources.scratch import materialize
 
 BY_NAMES = ("user_name", "plant_name")
 BY_USER_ID = ("user_id", "plant_name")
@@ -32,8 +34,8 @@ CATALOGUE_KEYS = {
 }
 
 
-def activities(inputs: ModelInputs, on: Sequence[str] = BY_NAMES) -> list[DataFrame]:
-    """Owned plants, plantings and waterings, each reduced to the columns ``on`` and its fact key."""
+def activities(inputs: ModelInputs, on: Sequence[str] = BY_NAMES) -> DataFrame:
+    """Owned plants, plantings and waterings in one table: the columns ``on``, and each kind's fact key."""
     tables = []
     for source, key in ACTIVITY_KEYS.items():
         plant = "plant_name" if source == "user_plant_histories" else "plant_id"
@@ -41,20 +43,21 @@ def activities(inputs: ModelInputs, on: Sequence[str] = BY_NAMES) -> list[DataFr
         if "user_name" in on:
             rows = with_user_name(rows, inputs)
         tables.append(rows.withColumnRenamed("id", key).select(*on, key))
-    return tables
+    return union_all(tables)
 
 
-def combine_activities(tables: Sequence[DataFrame], on: Sequence[str] = BY_NAMES) -> DataFrame:
-    """The activity fact of ``activities``, or of the three activity dimensions in the same order."""
-    keys = list(ACTIVITY_KEYS.values())
-    matched = Cogroup([table.select(*on, key) for table, key in zip(tables, keys, strict=True)], on)
+def combine_activities(rows: DataFrame, on: Sequence[str] = BY_NAMES) -> DataFrame:
+    """The activity fact, from written ``activities`` or from a union of the three written dimensions."""
+    keys = ACTIVITY_KEYS.values()
+    matched = Cogroup(rows.select(*on, *keys), on, outer=True)
     # Only owned plants can still hold an id twice after cleansing.
-    totals = matched.rows.agg(
-        F.count("watering_history_id").alias("watering_count"),
-        F.count("planting_history_id").alias("planting_count"),
-        F.count_distinct("my_plant_id").alias("user_plant_count"),
+    fact = fill_unknown_keys(matched.product().select(*keys)).withColumns(
+        {
+            "watering_count": F.lit(matched.side_rows("watering_history_id")).cast("long"),
+            "planting_count": F.lit(matched.side_rows("planting_history_id")).cast("long"),
+        }
     )
-    return attach_totals(fill_unknown_keys(matched.product(outer=True).select(*keys)), totals)
+    return attach_totals(fact, count_distinct_ids(rows, "user_plant_count", column="my_plant_id"))
 
 
 def fact_user_activities(inputs: ModelInputs, on: Sequence[str] = BY_NAMES) -> DataFrame:
@@ -62,7 +65,7 @@ def fact_user_activities(inputs: ModelInputs, on: Sequence[str] = BY_NAMES) -> D
 
     Matching by name mixes the activities of namesakes; ``BY_USER_ID`` keeps them apart.
     """
-    return combine_activities(activities(inputs, on), on)
+    return combine_activities(materialize(activities(inputs, on)), on)
 
 
 def fact_plants_data(inputs: ModelInputs) -> DataFrame:
@@ -72,6 +75,5 @@ def fact_plants_data(inputs: ModelInputs) -> DataFrame:
     """
     listed = inputs.read("plants").select(F.col("id").alias("plant_id"), F.lit(True).alias("listed"))
     details = [inputs.table(source, "plant_id").toDF(key, "plant_id") for source, key in CATALOGUE_KEYS.items()]
-    matched = Cogroup([listed, *details], "plant_id")
-    totals = matched.complete_keys().agg(F.count("*").alias("total_plants"))
-    return attach_totals(matched.product(outer=False).drop("listed"), totals)
+    matched = Cogroup.of([listed, *details], "plant_id", outer=False)
+    return matched.product().drop("listed").withColumn("total_plants", F.lit(matched.complete_keys()).cast("long"))

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loamstar.operators.joins import union_all
 from loamstar.plans import dimensions, facts
 from loamstar.plans.inputs import ModelInputs
 from loamstar.schemas import SOURCE_SCHEMAS
@@ -63,7 +64,7 @@ def plan_models(
     activity = in_parallel(spark, lambda model: materialize(model(inputs)), _ACTIVITY_DIMENSIONS)
     others = (*_INDEPENDENT_MODELS, dimensions.dim_admins) if admins else _INDEPENDENT_MODELS
     return {
-        "fact_user_activities": partial(facts.combine_activities, list(activity.values())),
+        "fact_user_activities": partial(facts.combine_activities, union_all(activity.values())),
         **{model.__name__: partial(table.alias, model.__name__) for model, table in activity.items()},
         **{model.__name__: partial(model, inputs) for model in others},
     }

@@ -102,5 +102,5 @@ def check_fact_keys(read: Callable[[str], DataFrame]) -> list[KeyCoverage]:
 def activity_fanout_forecast(inputs: ModelInputs) -> DataFrame:
     """Per pair of user name and plant name, the rows that the activity fact will have, without building it."""
     counts = ["owned_rows", "planting_rows", "watering_rows"]
-    sizes = side_sizes(union_all(activities(inputs)), BY_NAMES).toDF(*BY_NAMES, *counts)
+    sizes = side_sizes(activities(inputs), BY_NAMES).toDF(*BY_NAMES, *counts)
     return sizes.withColumn("fact_rows", F.expr(" * ".join(f"greatest({count}, 1)" for count in counts)))

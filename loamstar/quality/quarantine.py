@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loamstar.operators.joins import lookup
+from loamstar.operators.profile import count_distinct_ids
 from loamstar.session import in_parallel
 from loamstar.sources.folders import ParquetFolder
 from loamstar.sources.scratch import materialize, scratch_scope
@@ -53,7 +54,7 @@ def quarantine_waterings(
             QUARANTINED: checked.where("size(reasons) > 0"),
         }
         sizes = in_parallel(target.spark, write, parts)
-    expected = waterings.select("id").distinct().count()
+    expected = count_distinct_ids(waterings, "ids").first().ids
     if sum(sizes.values()) != expected:
         raise ValueError(f"the input has {expected} waterings, but these rows were written: {sizes}")
     log.info("accepted %d waterings and set %d aside", sizes[ACCEPTED], sizes[QUARANTINED])

@@ -6,7 +6,7 @@ spaces count, and null and empty text are both an empty field.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, MapType, StringType, StructField, StructType
 
 from loamstar.functions.columns import FLOATS, columns_of_type, map_columns
 from loamstar.operators.profile import column_statistics
@@ -37,9 +37,14 @@ END"""
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Overwrite a folder of CSV files, and note their schema in it. NaN is written as missing."""
-    without_nan = map_columns(table, columns_of_type(table, *FLOATS), lambda number: F.nanvl(number, F.lit(None)))
-    without_nan.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    """Overwrite a folder of CSV files, and note their schema in it.
+
+    NaN is written as missing, nested values as JSON text and bytes as hexadecimal text.
+    """
+    table = map_columns(table, columns_of_type(table, *FLOATS), lambda number: F.nanvl(number, F.lit(None)))
+    table = map_columns(table, columns_of_type(table, ArrayType, MapType, StructType), F.to_json)
+    table = map_columns(table, columns_of_type(table, BinaryType), F.hex)
+    table.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
     files.write_note(table.sparkSession, f"{path}/{_SCHEMA_NOTE}", table.schema.jsonValue())
 
 

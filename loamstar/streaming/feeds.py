@@ -115,11 +115,10 @@ class WateringRounds:
 
     def apply(self, waterings: DataFrame) -> None:
         waterings = waterings.drop("updated_at").dropna(subset=["user_id", "created_at"])
-        days = self.log.days_of(waterings)
-        self.log.append(self.log.unseen(waterings, "id", days))
+        self.log.append(self.log.unseen(waterings, "id"))
         if not self.rounds.exists():
             self.rounds.replace(watering_rounds(self.log.read()))
-        elif days:
+        elif days := self.log.days_of(waterings):
             self._regroup(waterings, min(days) - timedelta(days=1))
 
     def _regroup(self, waterings: DataFrame, since: date) -> None:

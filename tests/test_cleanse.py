@@ -82,3 +82,9 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
 def test_duplicates_count_null_as_equal_but_apart_from_nan(spark):
     rows = [(1, None)] * 3 + [(1, float("nan"))] * 2 + [(2, 0.5)]
     assert rows_of(profile.duplicate_count(spark.createDataFrame(rows, "id long, x double"))) == [(6, 3, 2, 1)]
+
+
+def test_distinct_ids_are_counted_exactly_at_any_size_and_sign(spark):
+    ids = [*range(-70, 70), 2**63 - 1, -(2**63), 2**40, 2**40 + 64]
+    table = spark.createDataFrame([(number,) for number in [*ids, *ids, None]], "id long")
+    assert rows_of(profile.count_distinct_ids(table, "ids")) == [(len(ids),)]

@@ -66,7 +66,7 @@ def test_product_equals_brute_force_however_it_is_sliced(spark, outer, cell_rows
         )
     ]
     tables = [spark.createDataFrame(rows, f"a string, b string, v{side} long") for side, rows in enumerate(sides)]
-    assert rows_of(Cogroup(tables, ["a", "b"], cell_rows).product(outer)) == in_order(expected)
+    assert rows_of(Cogroup.of(tables, ["a", "b"], outer, cell_rows).product()) == in_order(expected)
 
 
 def test_null_keys_match_in_the_outer_join(spark):

@@ -46,6 +46,11 @@ def test_csv_keeps_difficult_text_and_is_standard(spark, folder):
     assert read_by_python == {place: value or "" for place, value in enumerate(values)}
 
 
+def test_nested_and_binary_values_are_written_as_text(spark, folder):
+    folder.write("odd", spark.sql("SELECT array(1, 2) AS list, map('a', 1) AS pairs, X'00FF' AS bytes"))
+    assert rows_of(folder.read("odd")) == [("[1,2]", '{"a":1}', "00FF")]
+
+
 def test_an_empty_table_overwrites_rows_and_keeps_its_header(spark, folder):
     folder.write("things", spark.range(3))
     folder.write("things", spark.createDataFrame([], "id long, name string"))
