@@ -44,6 +44,7 @@ def lookup(
     """Add a parent's columns to its children's rows. Null keys match each other.
 
     ``how`` is "left", "inner", "semi" or "anti". A parent column whose name is taken gets ``suffix``.
+    The parent should hold a bounded number of rows per key, usually one.
 
     There is no broadcast hint: Spark broadcasts the parent only if its size allows. Otherwise
     adaptive execution splits a hot key's children over many tasks. It can do that only when both

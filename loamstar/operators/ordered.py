@@ -22,7 +22,11 @@ _EARLIER = (Window.unboundedPreceding, -1)
 
 
 class Running(NamedTuple):
-    """A value that a row takes from the other rows of its key, and that can be put together from parts."""
+    """A value that a row takes from the other rows of its key, in the parts that ``with_running`` needs.
+
+    ``nearby`` is the value within the row's own stretch. ``summary`` reduces a stretch to one value,
+    and ``afar`` takes from those what the other stretches contribute. ``combine`` joins the two.
+    """
 
     nearby: Callable[[WindowSpec], Column]
     summary: Column

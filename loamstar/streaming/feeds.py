@@ -6,7 +6,7 @@ filed by the day of the event, and a batch reads and rewrites only the days that
 """
 
 from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,7 @@ class WateringDimension:
         return self.table.read().drop("watered_on")
 
     def apply(self, waterings: DataFrame) -> None:
+        """Append the waterings that the dimension doesn't hold yet, under the names that are current."""
         key = "watering_history_id"
         # Rows are filed before their times are filled, so that a copy is found under any later run time.
         dated = waterings.withColumn("watered_on", F.to_date("created_at")).withColumnRenamed("id", key)
@@ -114,6 +115,7 @@ class WateringRounds:
         return self.rounds.read()
 
     def apply(self, waterings: DataFrame) -> None:
+        """Log the new waterings, then form anew from the log the rounds that the batch can affect."""
         waterings = waterings.drop("updated_at").dropna(subset=["user_id", "created_at"])
         self.log.append(self.log.unseen(waterings, "id"))
         if not self.rounds.exists():
@@ -141,7 +143,7 @@ class WateringRounds:
 def _shifted(days: Iterable[date], direction: int) -> set[date]:
     """``days`` and the ``EARLY_DAYS`` that follow (1) or precede (-1) each."""
     numbers = {day.toordinal() + direction * step for day in days for step in range(EARLY_DAYS + 1)}
-    return {date.fromordinal(number) for number in numbers if 1 <= number <= datetime.max.toordinal()}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
 class EarlyWaterings:
@@ -156,6 +158,7 @@ class EarlyWaterings:
         return self.matches.read()
 
     def apply(self, owned: DataFrame, waterings: DataFrame) -> None:
+        """Log both sides, match the users, plants and days that the batch touches, and keep what is new."""
         columns = ["id", "created_at", *_USER_AND_PLANT]
         added = owned.select(columns).dropna().toDF("my_plant_id", "added_at", *_USER_AND_PLANT)
         watered = waterings.select(columns).dropna().toDF("watering_history_id", "watered_at", *_USER_AND_PLANT)

@@ -9,11 +9,14 @@ from tests import dumps
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, so that any result that depends on the zone shows it."""
+    """A session in a zone with daylight saving, so that any result that depends on the zone shows it.
+
+    A failed task is attempted a second time, as on a cluster.
+    """
     session = build_session(
         "loamstar-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

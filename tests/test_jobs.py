@@ -5,11 +5,12 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loamstar.analytics import dashboard
 from loamstar.cli import main
-from loamstar.jobs.extract import extract
+from loamstar.jobs.extract import extract, stage_table
 from loamstar.jobs.load import LoadFailed, load_append, load_folder
 from loamstar.jobs.refresh import Layers, RefreshFailed, append_refresh, refresh
 from loamstar.jobs.transform import transform
@@ -114,6 +115,20 @@ def test_database_flags_and_unsigned_ids_are_filled_as_numbers(spark, tmp_path):
     assert rows_of(layers.raw.read_as_text("plants")) == [("1", "1", "0")]
 
 
+@pytest.mark.parametrize("name, copies", [("users", 1), ("visits", 3)])
+def test_tasks_that_die_midway_do_not_distort_the_counts(spark, tmp_path, name, copies):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    table = spark.range(0, 50_000 * copies, numPartitions=2).selectExpr("id % 50000 AS id")
+    staged = ParquetFolder(spark, str(tmp_path))
+    report = stage_table(name, table.mapInArrow(die_on_first_attempt, "id long"), staged, RUN_TIME)
+    assert (report.source_rows, report.staged_rows) == (50_000 * copies, 50_000)
+    assert staged.read(report.table_name).count() == 50_000
+
+
 def test_a_failed_load_keeps_its_table_and_stops_no_other(spark, tmp_path):
     folder, warehouse = CsvFolder(spark, str(tmp_path)), FolderWarehouse(spark, str(tmp_path / "warehouse"))
     warehouse.replace("plants", spark.range(1))

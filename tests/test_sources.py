@@ -4,6 +4,7 @@ import csv
 import uuid
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,6 +119,13 @@ def test_a_connector_warehouse_survives_bad_input(spark, database_url):
     assert rows_of(warehouse.read("numbers")) == [(0,), (0,), (1,), (1,)]
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session, "test")
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     earlier = materialize(spark.range(3))
     with scratch_scope():
