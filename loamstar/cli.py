@@ -21,7 +21,8 @@ from loamstar.jobs.transform import transform
 from loamstar.operators.versions import change_feed
 from loamstar.plans.inputs import ModelInputs
 from loamstar.quality.keys import check_fact_keys
-from loamstar.session import build_session
+from loamstar.session import build_session, size_shuffles
+from loamstar.sources import files
 from loamstar.sources.contents import read_all
 from loamstar.sources.folders import CsvFolder, ParquetFolder, Source, open_folder, publish, read_source
 from loamstar.sources.jdbc import Database
@@ -88,6 +89,14 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return FolderWarehouse(spark, args.warehouse)
 
 
+def _input_bytes(spark: SparkSession, args: Arguments) -> int:
+    """The size of the command's input. For a database, the previous run's staged layer stands in."""
+    path = getattr(args, "input", None) or getattr(args, "source", None)
+    if path and path.startswith("jdbc:"):
+        path = _layers(spark, args).staged.path if "layers" in args else None
+    return files.size_of(spark, path) if path and files.exists(spark, path) else 0
+
+
 def _snapshot(spark: SparkSession, args: Arguments) -> Sequence:
     """Copy the source's tables, untouched, into a folder."""
     return snapshot(_source(spark, args), FORMATS[args.format](spark, args.output), args.tables)
@@ -141,6 +150,12 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
     publish(dashboard_extracts(_warehouse(spark, args).read), "dashboard_extracts", args.output)
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> Sequence:
+    """List the folders of a folder warehouse that no table uses any more, for housekeeping to delete."""
+    warehouse = FolderWarehouse(spark, args.warehouse)
+    return [folder for name in warehouse.names() for folder in warehouse.table(name).superseded_folders()]
+
+
 def _merge_plants(spark: SparkSession, args: Arguments) -> None:
     """Merge a delivery of user_plants into the table of current owned plants."""
     CurrentTable(spark, args.state).apply(open_folder(spark, args.input).read("user_plants"))
@@ -233,6 +248,7 @@ COMMANDS = {
     "load": (_load, f"--input --tables {_WAREHOUSE} --append --run-time"),
     "check": (_check, _WAREHOUSE),
     "dashboard": (_dashboard, f"{_WAREHOUSE} --output"),
+    "superseded": (_superseded, "--warehouse"),
     "merge-plants": (_merge_plants, "--input --state"),
     "backfill-waterings": (_backfill_waterings, "--input --state --number"),
     "grow-catalogue": (_grow_catalogue, "--input --state --number"),
@@ -263,5 +279,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loamstar").setLevel(logging.INFO)
-    for line in args.run(build_session(f"loamstar {args.command}"), args) or ():
+    spark = build_session(f"loamstar {args.command}")
+    size_shuffles(spark, _input_bytes(spark, args))
+    for line in args.run(spark, args) or ():
         print(line)

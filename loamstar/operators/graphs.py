@@ -10,9 +10,6 @@ from loamstar.sources.scratch import materialize
 _HOPS_PER_PASS = 3
 _STEPS_PER_TABLE = 5
 
-# Up to this many nodes, an id and a score for each are small enough to broadcast.
-_BROADCAST_NODES = 500_000
-
 
 def _with_least_neighbour(links: DataFrame, of: str, graph: DataFrame) -> DataFrame:
     return lookup(links, graph.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("least")), of)
@@ -63,8 +60,6 @@ def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, steps: int, da
     scores = edges.groupBy(source).agg(degree, F.lit(1 / nodes).alias("score"))
     for step in range(1, steps + 1):
         shares = scores.selectExpr(source, "score / degree AS share")
-        if nodes <= _BROADCAST_NODES:
-            shares = F.broadcast(shares)
         scores = lookup(edges, shares, source).groupBy(target).agg(degree, received)
         if step % _STEPS_PER_TABLE == 0:
             scores = materialize(scores)

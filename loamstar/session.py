@@ -14,6 +14,10 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 12
 
+# Stored bytes per shuffle partition. Rows take several times as much once they are unpacked.
+PARTITION_BYTES = 128 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 # Results never depend on these settings; they only affect speed.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -31,6 +35,14 @@ def build_session(app_name: str = "loamstar", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for the input to fit in memory. Spark merges those that are small."""
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    needed = min(input_bytes // PARTITION_BYTES, MAX_SHUFFLE_PARTITIONS)
+    if spark.conf.get(setting, None) is None and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(setting, needed)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -15,6 +15,8 @@ from loamstar.sources import files
 _DIALECT = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = _DIALECT | {
     "lineSep": "\n",
+    # A file with text cannot be split among readers, so none may grow large.
+    "maxRecordsPerFile": 1_000_000,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -29,15 +29,23 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = hadoop_path(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
     system, location = hadoop_path(spark, path)
     return system.isDirectory(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of everything in a folder."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the files and folders directly in ``folder``."""
     system, location = hadoop_path(spark, folder)
@@ -47,6 +55,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_note(spark: SparkSession, path: str) -> dict:
+    """What ``write_note`` wrote."""
     system, location = hadoop_path(spark, path)
     stream = system.open(location)
     try:

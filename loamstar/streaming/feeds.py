@@ -167,8 +167,10 @@ class EarlyWaterings:
         self.waterings.append(self.waterings.unseen(watered, "watering_history_id", watered_on))
 
         days = watered_on | _shifted(added_on, 1)
-        touched = union_all([added, watered]).select(_USER_AND_PLANT).distinct()
-        candidates = lookup(self.additions.read_days(_shifted(days, -1)), touched, _USER_AND_PLANT, "semi")
+        candidates = self.additions.read_days(_shifted(days, -1))
+        if self.matches.exists():
+            touched = union_all([added, watered]).select(_USER_AND_PLANT).distinct()
+            candidates = lookup(candidates, touched, _USER_AND_PLANT, "semi")
         matches = _early_waterings(candidates, self.waterings.read_days(days))
         self.matches.append(self.matches.unseen(matches, ["my_plant_id", "added_at", "watering_history_id"], days))
 

@@ -78,6 +78,16 @@ def test_a_dangling_fact_key_fails_the_check(warehouse, capsys):
         check_fact_keys(read_damaged)
 
 
+def test_loading_one_table_again_supersedes_only_its_old_version(warehouse, refreshed, capsys):
+    before = rows_of(warehouse.read("dim_plants"))
+    run("load", "--input", refreshed / "output", "--tables", "dim_plants", "--warehouse", warehouse.path)
+    capsys.readouterr()
+    run("superseded", "--warehouse", warehouse.path)
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert folder.startswith(f"{warehouse.path}/dim_plants/data/")
+    assert rows_of(warehouse.read("dim_plants")) == before
+
+
 def test_every_chart_adds_up_to_its_dimension(warehouse, refreshed):
     charts = {}
     for chart, label, value in dashboard.dashboard_extracts(warehouse.read, bars=2).collect():

@@ -4,6 +4,7 @@ import re
 
 from loamstar.plans import dimensions, facts
 from loamstar.plans.inputs import ModelInputs
+from loamstar.session import size_shuffles
 from tests.dumps import write_dump
 from tests.helpers import AS_IF_LARGE, final_plan, rows_of, settings
 
@@ -31,6 +32,15 @@ def test_a_parent_too_large_to_broadcast_is_not_broadcast(spark, sample_dump):
     assert "Broadcast" not in plan
 
 
+def test_shuffles_are_sized_for_the_input_unless_the_user_has_done_so(spark):
+    session, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    size_shuffles(session, 2**20)
+    assert session.conf.get(setting, None) is None
+    for terabytes in (1, 2):
+        size_shuffles(session, terabytes * 2**40)
+        assert session.conf.get(setting) == "8192"
+
+
 def test_orphans_match_each_other_and_measures_are_counted_before_the_fill(spark, tmp_path):
     dump = write_dump(
         tmp_path,
