@@ -91,7 +91,9 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
     within = Window.partitionBy(*part).orderBy(*order)
     combined = {name: running.combine(running.nearby(within), F.col(name)) for name, running in added.items()}
-    return lookup(rows, F.broadcast(afar), part).withColumns(combined).drop(_STRETCH)
+    # Each stretch goes to a task of its own; hashing would pile several of them on one.
+    placed = rows.repartitionById(max(len(rows.inputFiles()), 1), F.col(_STRETCH))
+    return lookup(placed, F.broadcast(afar), part).withColumns(combined).drop(_STRETCH)
 
 
 def as_of_join(

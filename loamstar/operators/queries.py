@@ -121,7 +121,7 @@ def fanout_join(spark: SparkSession, source_dir: str) -> DataFrame:
         "plant_characteristics": "plant_characteristic_id",
     }
     details = [
-        _keyed_as(read_source(spark, source_dir, name).select("plant_id", "id").dropna(), key)
+        _keyed_as(read_source(spark, source_dir, name).select("plant_id", "id").dropna().distinct(), key)
         for name, key in keys.items()
     ]
     return products.fanout_join(details, "plant_id")

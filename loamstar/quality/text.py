@@ -27,7 +27,7 @@ def cleansing_impact(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = [_TextColumn(number, *names) for number, names in enumerate(found)]
 
     def texts_of(name: str) -> DataFrame:
-        own = [f"({c.number} AS number, {quoted(c.column_name)} AS text)" for c in columns if c.table_name == name]
+        own = [f"({n} AS number, {quoted(column)} AS text)" for n, table, column in columns if table == name]
         return tables[name].selectExpr(f"inline(array({', '.join(own)}))")
 
     texts = union_all(texts_of(name) for name in dict(found))

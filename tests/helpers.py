@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loamstar.plain_sql import statement
 
@@ -45,6 +46,12 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(table: DataFrame) -> float:
+    """The share of the table's rows that come from its busiest task."""
+    sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def connect(dump: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the dump's tables as views."""
     connection = duckdb.connect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loamstar.operators.joins import attach_distinct_counts, lookup
 from loamstar.operators.products import Cogroup, fanout_join, outer_join_null_safe
-from tests.helpers import AS_IF_LARGE, final_plan, in_order, rows_of, settings
+from tests.helpers import AS_IF_LARGE, final_plan, in_order, largest_task_share, rows_of, settings
 
 # With these, a few thousand rows count as a hot partition.
 TINY_PARTITIONS = AS_IF_LARGE | {
@@ -19,11 +19,6 @@ TINY_PARTITIONS = AS_IF_LARGE | {
 }
 
 
-def largest_task_share(table):
-    sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_lookup_keeps_orphans_and_suffixes_the_parent(spark):
     children = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k long, name string")
     parents = spark.createDataFrame([(1, "one")], "k long, name string")

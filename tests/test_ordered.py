@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from loamstar.operators import ordered
-from tests.helpers import AS_IF_LARGE, in_order, rows_of, settings
+from tests.helpers import AS_IF_LARGE, in_order, largest_task_share, rows_of, settings
 
 KEYS = [1, 1, 1, 1, 1, 0, 2, 3, None]
 
@@ -40,6 +40,13 @@ def test_running_values_equal_those_of_one_window(spark):
     assert rows_of(result) == in_order(expected)
 
 
+def test_one_key_is_spread_evenly_over_the_tasks(spark):
+    rows = spark.range(40_000).selectExpr("1 AS k", "id")
+    numbered = ordered.with_running(rows, ["k"], ["id"], number=ordered.row_number()).where("number = id + 1")
+    assert numbered.count() == 40_000
+    assert largest_task_share(numbered) < 0.2
+
+
 def test_as_of_join_takes_the_latest_state_and_then_the_greatest(spark):
     rng = random.Random(2)
     events, states = (

@@ -13,7 +13,7 @@ from loamstar.incremental.upsert import CurrentTable
 from loamstar.operators.versions import change_feed
 from loamstar.plans.facts import CATALOGUE_KEYS
 from loamstar.sources.stored import DatedTable, StoredTable
-from tests.helpers import in_order, rows_of
+from tests.helpers import AS_IF_LARGE, in_order, rows_of, settings
 
 MAY_1, MAY_2, JUNE_1 = datetime(2024, 5, 1), datetime(2024, 5, 2), datetime(2024, 6, 1)
 VERSIONS = "id long, created_at timestamp_ntz, updated_at timestamp_ntz, note string"
@@ -58,6 +58,13 @@ def test_replacing_days_touches_no_other_period(spark, tmp_path, period):
     assert rows_of(table.unseen(spark.createDataFrame(rows * 2, columns), "id")) == [rows[0], rows[3]]
 
 
+def test_a_busy_day_is_written_by_many_tasks(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), "at")
+    with settings(spark, AS_IF_LARGE):
+        table.append(spark.range(10_000).selectExpr("id", "if(id = 0, DATE '2024-06-01', DATE '2024-05-01') AS at"))
+    assert [len(table.read_days([day.date()]).inputFiles()) for day in (MAY_1, JUNE_1)] == [8, 1]
+
+
 def test_a_period_that_appends_have_scattered_is_gathered(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("loamstar.sources.stored.MAX_FOLDERS_PER_PERIOD", 2)
     table, rows = DatedTable(spark, str(tmp_path), "at"), [(0, JUNE_1), (1, MAY_1), (2, MAY_1), (3, MAY_1)]
