@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, StringType
 from loamstar.functions.columns import FLOATS, quoted
 from loamstar.operators.cleanse import COPIES, count_copies
 from loamstar.operators.joins import union_all
+from loamstar.session import in_parallel
 
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -40,9 +41,13 @@ def column_statistics(table: DataFrame, **statistics: Statistic) -> DataFrame:
 
 def per_table(tables: Mapping[str, DataFrame], describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Describe every table in one plan, with its name in a first column ``table_name``."""
-    return union_all(
-        describe(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()
-    )
+    if not tables:
+        raise ValueError("there are no tables to describe")
+
+    def named(name: str) -> DataFrame:
+        return describe(tables[name]).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(in_parallel(next(iter(tables.values())).sparkSession, named, tables).values())
 
 
 def count_cells(table: DataFrame, empty_text: bool = False) -> str:

@@ -93,9 +93,23 @@ class WateringWindows:
         )
 
 
+def _day_number(time: Column | str) -> Column:
+    """The date of a time, numbered as by ``date.toordinal``."""
+    return F.unix_date(F.to_date(time)) + date(1970, 1, 1).toordinal()
+
+
+def _dates(numbers: Iterable[int]) -> set[date]:
+    """The dates of day numbers. Neighbours of a placeholder such as 0001-01-01 can lie off the calendar."""
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
+def _dates_of(rows: DataFrame) -> set[date]:
+    return _dates(number for (number,) in rows.select("day").distinct().collect())
+
+
 def _on_each_day(rows: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
-    """Repeat each row with every ``day`` from one of its times to another."""
-    return rows.withColumn("day", F.explode(F.sequence(F.unix_date(F.to_date(first)), F.unix_date(F.to_date(last)))))
+    """Repeat each row with the number of every ``day`` from one of its times to another."""
+    return rows.withColumn("day", F.explode(F.sequence(_day_number(first), _day_number(last))))
 
 
 def _rounds_on(rounds: DataFrame, user_days: DataFrame) -> DataFrame:
@@ -120,19 +134,22 @@ class WateringRounds:
         self.log.append(self.log.unseen(waterings, "id"))
         if not self.rounds.exists():
             self.rounds.replace(watering_rounds(self.log.read()))
-        elif days := self.log.days_of(waterings):
-            self._regroup(waterings, min(days) - timedelta(days=1))
+        else:
+            self._regroup(waterings)
 
-    def _regroup(self, waterings: DataFrame, since: date) -> None:
+    def _regroup(self, waterings: DataFrame) -> None:
         """Replace a user's rounds on the days that lie within a pause of one of their arriving waterings."""
         user_day, pause, time = ["user_id", "day"], F.lit(LONGEST_PAUSE_IN_ROUND), F.col("created_at")
         touched = materialize(_on_each_day(waterings, time - pause, time + pause).select(user_day).distinct())
+        since = min(_dates_of(touched), default=None)
+        if since is None:
+            return
         outdated = _rounds_on(self.rounds.read_since(since), touched)
 
         # Those rounds can reach into further days, which must be read to see them whole.
         needed = touched.union(_on_each_day(outdated, "first_at", "last_at").select(user_day)).distinct()
-        logged = self.log.read_days(self.log.days_of(needed.select(F.date_from_unix_date("day").alias("created_at"))))
-        nearby = lookup(logged.withColumn("day", F.unix_date(F.to_date(time))), needed, user_day, "semi")
+        logged = self.log.read_days(_dates_of(needed))
+        nearby = lookup(logged.withColumn("day", _day_number(time)), needed, user_day, "semi")
         regrouped = _rounds_on(watering_rounds(nearby), touched)
 
         days = self.rounds.days_of(outdated.union(regrouped))
@@ -142,8 +159,7 @@ class WateringRounds:
 
 def _shifted(days: Iterable[date], direction: int) -> set[date]:
     """``days`` and the ``EARLY_DAYS`` that follow (1) or precede (-1) each."""
-    numbers = {day.toordinal() + direction * step for day in days for step in range(EARLY_DAYS + 1)}
-    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+    return _dates(day.toordinal() + direction * step for day in days for step in range(EARLY_DAYS + 1))
 
 
 class EarlyWaterings:
@@ -180,7 +196,7 @@ def _early_waterings(additions: DataFrame, waterings: DataFrame) -> DataFrame:
     keys = [*_USER_AND_PLANT, "day"]
     deadline = F.col("added_at") + F.lit(timedelta(days=EARLY_DAYS))
     additions = _on_each_day(additions, "added_at", deadline)
-    waterings = waterings.withColumn("day", F.unix_date(F.to_date("watered_at")))
+    waterings = waterings.withColumn("day", _day_number("watered_at"))
     waterings = lookup(waterings, additions.select(keys).distinct(), keys, "semi")
     return (
         fanout_join([additions, waterings], keys)

@@ -70,6 +70,16 @@ def test_a_late_watering_unites_rounds_that_span_days(spark, tmp_path):
     assert rows_of(feed.read()) == [(1, apart[3], apart[3], 1, 1), (1, start, start + 299 * pause, 300, 7)]
 
 
+def test_empty_batches_and_placeholder_times_do_not_stop_the_rounds(spark, tmp_path):
+    feed = WateringRounds(spark, str(tmp_path))
+    ends = spark.range(2).selectExpr(
+        "id", "1L AS user_id", "1L AS plant_id", "cast(if(id = 0, '0001', '9999-12-31 23:59') AS timestamp_ntz)"
+    )
+    for batch in (ends.limit(0), ends.limit(0), ends):
+        feed.apply(batch.toDF("id", "user_id", "plant_id", "created_at"))
+    assert rows_of(feed.read().selectExpr("year(first_at)")) == [(1,), (9999,)]
+
+
 def test_a_running_feed_takes_files_in_batches_of_the_given_size(spark, tmp_path):
     for number in range(2):
         write_table(tmp_path / "in" / f"{number}.parquet", "user_plants", [{"id": number}])
