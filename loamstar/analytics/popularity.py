@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamstar.analytics.common import each_once, ownerships, with_catalogue_name
+from loamstar.analytics.common import ownerships, with_catalogue_name
 from loamstar.functions.text import warehouse_plant_name, warehouse_text
 from loamstar.functions.times import month_start
 from loamstar.operators.graphs import bipartite_pagerank, shared_pairs
@@ -15,25 +15,21 @@ from loamstar.sources.scratch import materialize
 def plant_popularity(plants: DataFrame, owned: DataFrame, plantings: DataFrame, waterings: DataFrame) -> DataFrame:
     """Per warehouse name, how often it is owned, planted and watered, by how many, and its rank by waterings."""
     owners = with_catalogue_name(owned.select("id", "user_id", "plant_id"), plants)
-    watered = each_once(waterings, "user_id", "plant_id").selectExpr("user_id", "plant_id", "1 AS watering")
-    planted = each_once(plantings, "user_id", "plant_name").select(
-        "user_id", warehouse_plant_name("plant_name").alias("plant_name"), F.lit(1).alias("planting")
-    )
+    # Counting per user first leaves far fewer rows to find or clean names for.
+    watered = waterings.groupBy("user_id", "plant_id").agg(F.count_distinct("id").alias("waterings"))
+    planted = plantings.groupBy("user_id", "plant_name").agg(F.count_distinct("id").alias("plantings"))
     # An owned plant's versions can differ in owner, so its id is counted apart from its owners.
-    events = union_all(
+    counts = union_all(
         [
             with_catalogue_name(watered, plants),
-            planted,
+            planted.withColumn("plant_name", warehouse_plant_name("plant_name")),
             owners.select("plant_name", "user_id"),
-            each_once(owners, "plant_name").selectExpr("plant_name", "1 AS owning"),
+            owners.groupBy("plant_name").agg(F.count_distinct("id").alias("owned")),
         ]
     )
-    counted = {"owned": "owning", "plantings": "planting", "waterings": "watering"}
-    per_name = (
-        events.groupBy("plant_name", "user_id")
-        .agg(*[F.count(event).alias(name) for name, event in counted.items()])
-        .groupBy("plant_name")
-        .agg(*[F.sum(name).alias(name) for name in counted], F.count("user_id").alias("gardeners"))
+    per_name = counts.groupBy("plant_name").agg(
+        *[F.zeroifnull(F.sum(count)).alias(count) for count in ("owned", "plantings", "waterings")],
+        F.count_distinct("user_id").alias("gardeners"),
     )
     return rank_by_count(materialize(per_name), "waterings", "watering_rank")
 

@@ -34,12 +34,16 @@ CATALOGUE_KEYS = {
 }
 
 
+def activity_rows(inputs: ModelInputs, source: str) -> DataFrame:
+    """One kind of activity as ``id``, ``user_id`` and the column that tells its plant."""
+    return inputs.table(source, "user_id", "plant_name" if source == "user_plant_histories" else "plant_id")
+
+
 def activities(inputs: ModelInputs, on: Sequence[str] = BY_NAMES) -> DataFrame:
     """Owned plants, plantings and waterings in one table: the columns ``on``, and each kind's fact key."""
     tables = []
     for source, key in ACTIVITY_KEYS.items():
-        plant = "plant_name" if source == "user_plant_histories" else "plant_id"
-        rows = with_plant_name(inputs.table(source, "user_id", plant), inputs)
+        rows = with_plant_name(activity_rows(inputs, source), inputs)
         if "user_name" in on:
             rows = with_user_name(rows, inputs)
         tables.append(rows.withColumnRenamed("id", key).select(*on, key))

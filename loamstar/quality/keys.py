@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from loamstar.operators.cleanse import UNKNOWN_KEY
 from loamstar.operators.joins import lookup, union_all
-from loamstar.operators.products import side_sizes
-from loamstar.plans.facts import BY_NAMES, activities
+from loamstar.plans.dimensions import with_plant_name, with_user_name
+from loamstar.plans.facts import ACTIVITY_KEYS, BY_NAMES, activity_rows
 from loamstar.plans.inputs import ModelInputs
 from loamstar.schemas import FACT_KEYS, PARENT_TABLES
 from loamstar.session import report_frame
@@ -102,5 +102,11 @@ def check_fact_keys(read: Callable[[str], DataFrame]) -> list[KeyCoverage]:
 def activity_fanout_forecast(inputs: ModelInputs) -> DataFrame:
     """Per pair of user name and plant name, the rows that the activity fact will have, without building it."""
     counts = ["owned_rows", "planting_rows", "watering_rows"]
-    sizes = side_sizes(activities(inputs), BY_NAMES).toDF(*BY_NAMES, *counts)
+    kinds = []
+    for source, count in zip(ACTIVITY_KEYS, counts, strict=True):
+        # Counting by ids first leaves far fewer rows to look up names for.
+        rows = activity_rows(inputs, source).drop("id")
+        kinds.append(with_plant_name(rows.groupBy(rows.columns).agg(F.count("*").alias(count)), inputs))
+    named = with_user_name(union_all(kinds), inputs)
+    sizes = named.groupBy(*BY_NAMES).agg(*[F.zeroifnull(F.sum(count)).alias(count) for count in counts])
     return sizes.withColumn("fact_rows", F.expr(" * ".join(f"greatest({count}, 1)" for count in counts)))
