@@ -89,3 +89,14 @@ def test_copies_of_one_row_are_spread_over_the_tasks(spark):
     joined = outer_join_null_safe(copies, spark.range(1).selectExpr("0 AS k", "2 AS b"), "k", cell_rows=500)
     assert rows_of(joined.groupBy("a", "b").count()) == [(1, 2, 200_000)]
     assert largest_task_share(joined) < 2 / spark.sparkContext.defaultParallelism
+
+
+def test_a_hot_key_is_dealt_the_same_way_after_shuffle_output_is_lost(spark):
+    left, right = (spark.range(200).selectExpr("0 AS k", f"id AS {name}") for name in "ab")
+    pairs = outer_join_null_safe(left, right, "k", cell_rows=100).select("a", "b").rdd
+    first, *others = range(pairs.getNumPartitions())
+    rows = spark.sparkContext.runJob(pairs, list, [first])
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    rows += spark.sparkContext.runJob(pairs, list, others)
+    assert sorted(rows) == list(itertools.product(range(200), repeat=2))
