@@ -1,6 +1,7 @@
+-- NaN is tested as text, because DuckDB can rule it out from Parquet statistics that omit it.
 SELECT * REPLACE (
     coalesce(plant_id, 0) AS plant_id,
-    if(NOT isnan(height), height, 0) AS height,
-    if(NOT isnan(wide), wide, 0) AS wide
+    if(height::VARCHAR NOT LIKE '%nan', height, 0) AS height,
+    if(wide::VARCHAR NOT LIKE '%nan', wide, 0) AS wide
 )
 FROM plant_characteristics
