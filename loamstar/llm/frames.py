@@ -1,6 +1,7 @@
 """What the operators share on Spark's side: document identity, bounded batches and stored steps."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +19,27 @@ BATCH_BYTES = 2**19
 
 IDENTITY = ["doc", "version"]
 
-# Applied unless the session has its own values. They bound memory and disk, and never change a result.
-_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def configure(spark: SparkSession) -> None:
-    """Keep Arrow batches small, and let Spark free a step's shuffle files once its result is written."""
-    for key, value in _SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def _bound_batches(spark: SparkSession) -> None:
+    """Send Python 4 MB at a time, unless the session names its own size. Results never depend on it."""
+    if spark.conf.get(_ARROW_BATCH, None) is None:
+        spark.conf.set(_ARROW_BATCH, 4 * 2**20)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once its result is written, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def identity() -> list[Column]:
@@ -67,9 +77,8 @@ def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
 
 def stored(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Write what ``build`` returns to the shared scratch folder, and remove the tables it made on the way."""
-    configure(spark)
     path = f"{scratch_folder(spark, 'table')}/rows"
-    with scratch_scope():
+    with scratch_scope(), _freeing_shuffles(spark):
         table = build()
         table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
@@ -114,7 +123,7 @@ def map_batches(
     table: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields lists of columns."""
-    configure(table.sparkSession)
+    _bound_batches(table.sparkSession)
     target = arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +142,7 @@ def with_computed(
     Only the inputs travel to Python. The first is a string and decides the size of a call, which is
     about ``BATCH_BYTES``, or ``block_bytes`` if that is more.
     """
-    configure(table.sparkSession)
+    _bound_batches(table.sparkSession)
     target = arrow_schema(schema)
 
     def task(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -18,17 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamstar.llm.arrays import changes, columns, gram_hashes, hash_order, mix, offsets_of, owners, ranges, runs, sums
-from loamstar.llm.frames import (
-    IDENTITY,
-    attach,
-    configure,
-    divided,
-    identity,
-    stored,
-    text_bytes,
-    total_bytes,
-    with_computed,
-)
+from loamstar.llm.frames import IDENTITY, attach, divided, identity, stored, text_bytes, total_bytes, with_computed
 from loamstar.llm.parcels import Batches, bucket_count, reduce_by_bucket
 from loamstar.llm.words import LOWER_CASE, split_words
 from loamstar.operators.graphs import connected_components
@@ -120,7 +110,6 @@ def _build_index(docs: DataFrame, width: int, similarity: float) -> _Index:
     threshold = Fraction(similarity).limit_denominator(10_000)
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the similarity must be above 0 and at most 1")
-    configure(docs.sparkSession)
     rows = materialize(_shingle_sets(docs, width, threshold))
     distinct = rows.where(F.size("shingles") > 0).select("digest", "size", "shingles").dropDuplicates(["digest"])
     sets = materialize(distinct.withColumn("set", F.monotonically_increasing_id()))
@@ -214,7 +203,7 @@ def _components(index: _Index) -> DataFrame:
     parts = lookup(members, index.sets.select("set", "digest"), "set").select("digest", "part")
     documents = lookup(index.rows.drop("shingles").distinct(), parts, "digest")
     # Equal sets belong together even without a part, except empty ones.
-    family = F.struct("part", F.expr("if(part IS NULL, digest, NULL)"), F.expr("if(size = 0, doc, NULL)"))
+    family = F.struct("part", F.expr("if(part IS NULL, digest, NULL)"), F.expr("if(size = 0, (doc, version), NULL)"))
     documents = materialize(documents.withColumn("family", family))
     families = documents.groupBy("family").agg(
         F.min("doc_id").alias("component_id"),
@@ -246,6 +235,13 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, similarity: float
     return attach(docs, stored(docs.sparkSession, lambda: _components(_build_index(docs, width, similarity))))
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The first document of each of the ``near_duplicate_components``, in one row, with its columns unchanged."""
+    components = stored(docs.sparkSession, lambda: _components(_build_index(docs, width, similarity)))
+    rows = docs.select(*identity(), F.struct("*").alias("row")).dropDuplicates(IDENTITY)
+    return rows.join(components.where("is_first"), IDENTITY, "semi").select("row.*")
+
+
 class SimilarPairs(NamedTuple):
     """A join's result, without expanding copies. Documents with equal sets form a class, named by its least id."""
 
