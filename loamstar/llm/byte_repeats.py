@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from loamstar.llm.arrays import (
     changes,
+    gram_hashes,
     merge_spans,
     mix,
+    occurs_again,
     offsets_of,
     pack,
     portions,
@@ -32,6 +34,7 @@ from loamstar.llm.suffix_arrays import suffix_arrays
 # Shards whose suffix arrays are built together. Construction needs about 100 bytes for each of theirs.
 _BYTES_AT_ONCE = 2**20
 _STRINGS_AT_ONCE = 2**15
+_LONG_SHARD = 32
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -56,16 +59,31 @@ def _classify_shards(data: np.ndarray, shards: np.ndarray, starts: np.ndarray, l
     return kinds
 
 
+def _worth_sorting(stretches: pa.RecordBatch, length: int) -> np.ndarray:
+    """The rows that go into suffix arrays: all but those of long shards whose strings all have unique hashes.
+
+    A common line between ever different neighbours makes a long shard in which little repeats.
+    """
+    _, counts = runs(changes(stretches["key"].to_numpy()))
+    worth = (counts <= _LONG_SHARD).repeat(counts)
+    data, offsets = unpack(stretches["packed"].filter(~worth))
+    strings = np.diff(offsets) - length + 1
+    hashes = gram_hashes(_BYTE_HASHES.take(data), length)[ranges(offsets[:-1], strings)]
+    worth[~worth] = sums(occurs_again(hashes), offsets_of(strings)) > 0
+    return np.flatnonzero(worth)
+
+
 def _classify_by_suffix_arrays(stretches: pa.RecordBatch, length: int) -> np.ndarray:
     """Number all strings of the stretches. Shards of similar size are built together, as they end together."""
     strings = stretches["windows"].to_numpy()
     first_string = offsets_of(strings)
-    firsts, counts = runs(changes(stretches["key"].to_numpy()))
-    sizes = sums(strings + length - 1, offsets_of(counts))
+    chosen = _worth_sorting(stretches, length)
+    firsts, counts = runs(changes(stretches["key"].to_numpy()[chosen]))
+    sizes = sums(strings[chosen] + length - 1, offsets_of(counts))
     by_size = np.argsort(-sizes, kind="stable")
-    kinds, numbered = np.empty(first_string[-1], np.int64), 0
+    kinds, numbered = np.arange(first_string[-1]), first_string[-1]
     for shards in (by_size[some] for some in portions(sizes[by_size], _BYTES_AT_ONCE)):
-        rows = ranges(firsts[shards], counts[shards])
+        rows = chosen[ranges(firsts[shards], counts[shards])]
         data, offsets = unpack(stretches["packed"].take(rows))
         found = _classify_shards(data, offsets_of(sizes[shards]), ranges(offsets[:-1], strings[rows]), length)
         kinds[ranges(first_string[rows], strings[rows])] = numbered + found
