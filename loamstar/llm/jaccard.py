@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loamstar.llm.arrays import changes, columns, gram_hashes, hash_order, mix, offsets_of, owners, ranges, runs, sums
 from loamstar.llm.frames import IDENTITY, attach, divided, identity, stored, text_bytes, total_bytes, with_computed
-from loamstar.llm.parcels import Batches, bucket_count, reduce_by_bucket
+from loamstar.llm.parcels import Batches, add_counts, bucket_count, exchange
 from loamstar.llm.words import LOWER_CASE, split_words
 from loamstar.operators.graphs import connected_components
 from loamstar.operators.joins import lookup
@@ -62,16 +62,18 @@ def _lone_shingle_counts(docs: DataFrame, width: int) -> DataFrame:
         kept[other] = False
         return pa.record_batch([key, doc, version, lone], records.schema).filter(kept)
 
-    def count_lone(bucket: pa.RecordBatch) -> Iterator[Sequence]:
-        # Records keep their order, so most of a document's lie side by side. The sum below does the rest.
+    def count_lone(bucket: pa.RecordBatch) -> Batches:
+        # Records keep their order, so most of a document's lie side by side.
         doc, version = columns(bucket.filter(bucket["lone"]), *IDENTITY)
         firsts, sizes = runs(changes(doc, version))
-        yield doc[firsts], version[firsts], sizes
+        doc, version = doc[firsts], version[firsts]
+        key = mix(doc.view(np.uint64)) + version.astype(np.uint64)
+        yield pa.record_batch([key, doc, version, sizes], ["key", *IDENTITY, "count"])
 
     buckets = bucket_count(docs.sparkSession, total_bytes(docs) * _RECORD_BYTES_PER_BYTE)
-    texts, schema = docs.select(*identity(), text_bytes()), "doc long, version int, lone long"
-    counts = reduce_by_bucket(texts, postings, one_per_shingle, count_lone, schema, buckets)
-    return counts.groupBy(*IDENTITY).agg(F.sum("lone").alias("lone"))
+    by_shingle = exchange(docs.select(*identity(), text_bytes()), postings, one_per_shingle, buckets)
+    by_document = by_shingle.then(count_lone, add_counts)
+    return by_document.reduce(lambda totals: [totals.columns[1:]], "doc long, version int, lone long")
 
 
 def _shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:

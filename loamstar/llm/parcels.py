@@ -6,6 +6,7 @@ its records by bucket and emits one row, a parcel, per bucket and buffer. Spark
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from loamstar.llm.arrays import changes, mix, runs
 from loamstar.llm.frames import gathered, map_batches
 
 Batches = Iterable[pa.RecordBatch]
+Combiner = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 BUCKET_BYTES = 24 * 2**20
 BUFFER_BYTES = 16 * 2**20
@@ -46,7 +48,7 @@ def _unwrap(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield from pa.ipc.open_stream(parcel.as_py(), options=options)
 
 
-def _hop(source: DataFrame, produce: Callable, combine: Callable, buckets: int, stride: int) -> DataFrame:
+def _hop(source: DataFrame, produce: Callable, combine: Combiner, buckets: int, stride: int) -> DataFrame:
     """Send every record to one of the ``stride`` neighbouring partitions among which its bucket lies."""
 
     def send(batches: Batches) -> Iterator[Sequence]:
@@ -62,19 +64,35 @@ def _hop(source: DataFrame, produce: Callable, combine: Callable, buckets: int,
     return map_batches(source, send, _PARCELS).repartitionById(buckets, partition)
 
 
-def reduce_by_bucket(
-    source: DataFrame,
-    produce: Callable[[Batches], Batches],
-    combine: Callable[[pa.RecordBatch], pa.RecordBatch],
-    reduce: Callable[[pa.RecordBatch], Iterable[Sequence]],
-    schema: str,
-    buckets: int,
-) -> DataFrame:
-    """Bring together the records that have the same unsigned 64-bit ``key``.
+class Exchange(NamedTuple):
+    """Records in buckets, one per partition, such that equal values of their unsigned 64-bit ``key`` are together."""
 
-    ``produce`` turns a partition of ``source`` into records. ``combine`` pre-aggregates a batch of them
-    and runs before every hop and on arrival. So a key that it shrinks to one record reaches its bucket
-    only about ``FAN_OUT`` times, however hot it is. ``reduce`` turns a whole bucket into rows of ``schema``.
+    parcels: DataFrame
+    combine: Combiner
+    buckets: int
+
+    def reduce(self, reduce: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str) -> DataFrame:
+        """Turn each whole bucket into rows."""
+        return map_batches(self.parcels, _receiver(self.combine, reduce), schema)
+
+    def then(self, reduce: Callable[[pa.RecordBatch], Batches], combine: Combiner) -> "Exchange":
+        """Turn each whole bucket into new records, no larger in all, and exchange those by their own keys."""
+        return exchange(self.parcels, _receiver(self.combine, reduce), combine, self.buckets)
+
+
+def _receiver(combine: Combiner, reduce: Callable[[pa.RecordBatch], Iterable]) -> Callable[[Batches], Iterator]:
+    def receive(batches: Batches) -> Iterator:
+        for bucket in map(combine, gathered(_unwrap(batches), math.inf)):
+            yield from reduce(bucket)
+
+    return receive
+
+
+def exchange(source: DataFrame, produce: Callable[[Batches], Batches], combine: Combiner, buckets: int) -> Exchange:
+    """Shuffle the records that ``produce`` makes of each partition of ``source``.
+
+    ``combine`` pre-aggregates a batch of records, and runs before every hop and on arrival. So a key
+    that it shrinks to one record reaches its bucket only about ``FAN_OUT`` times, however hot it is.
     """
     stride = 1
     while stride * FAN_OUT < buckets:
@@ -82,9 +100,12 @@ def reduce_by_bucket(
     while stride:
         source, produce = _hop(source, produce, combine, buckets, stride), _unwrap
         stride //= FAN_OUT
+    return Exchange(source, combine, buckets)
 
-    def receive(batches: Batches) -> Iterator[Sequence]:
-        for bucket in map(combine, gathered(_unwrap(batches), 2**62)):
-            yield from reduce(bucket)
 
-    return map_batches(source, receive, schema)
+def add_counts(records: pa.RecordBatch) -> pa.RecordBatch:
+    """A combiner that sums the column ``count`` over the records that are equal in all others."""
+    others = [name for name in records.schema.names if name != "count"]
+    totals = pa.table(records).group_by(others, use_threads=False).aggregate([("count", "sum")])
+    totals = totals.rename_columns({"count_sum": "count"})
+    return pa.record_batch([totals[name].combine_chunks() for name in records.schema.names], records.schema)

@@ -35,7 +35,7 @@ from loamstar.llm.arrays import (
     uncovered,
 )
 from loamstar.llm.frames import IDENTITY, attach, divided, identity, stored, text_bytes, total_bytes
-from loamstar.llm.parcels import Batches, bucket_count, reduce_by_bucket
+from loamstar.llm.parcels import Batches, add_counts, bucket_count, exchange
 
 # A minimiser is crowded from this many stretches on, which fill about a quarter of a bucket.
 CROWD = 40_000
@@ -105,18 +105,12 @@ def _crowded_minimisers(texts: DataFrame, shape: Windowing, stretches: float) ->
             for found in _stretches(shape.units(batch["text"]), shape, np.zeros(0, np.uint64)):
                 yield pa.record_batch({"key": found.key, "count": np.ones(len(found.key), np.int64)})
 
-    def add_up(records: pa.RecordBatch) -> pa.RecordBatch:
-        key, count = columns(records, "key", "count")
-        order = hash_order(key)
-        firsts, _ = runs(changes(key[order]))
-        return pa.record_batch({"key": key[order[firsts]], "count": np.add.reduceat(count[order], firsts)})
-
     def crowds(bucket: pa.RecordBatch) -> Iterator[Sequence]:
         key, count = columns(bucket, "key", "count")
         yield key[count >= CROWD].view(np.int64), count[count >= CROWD]
 
     buckets = bucket_count(texts.sparkSession, 16 * stretches)
-    counts = reduce_by_bucket(texts.select("text"), minimisers, add_up, crowds, "key long, count long", buckets)
+    counts = exchange(texts.select("text"), minimisers, add_counts, buckets).reduce(crowds, "key long, count long")
     largest = counts.orderBy(F.desc("count"), "key").limit(MAX_CROWDED).toArrow()
     return np.sort(largest["key"].to_numpy().view(np.uint64))
 
@@ -201,7 +195,7 @@ def with_repeated_spans(
 
         record_bytes = (windows_each + shape.window - 1) * shape.unit_bytes + _RECORD_OVERHEAD
         buckets = bucket_count(docs.sparkSession, stretches * record_bytes)
-        return reduce_by_bucket(texts, pack_stretches, _collapse_copies, repeats, _SPANS, buckets)
+        return exchange(texts, pack_stretches, _collapse_copies, buckets).reduce(repeats, _SPANS)
 
     found = stored(docs.sparkSession, spans)
     # A document's distinct spans are bounded by its length, however often its row is repeated.

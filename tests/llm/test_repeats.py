@@ -114,6 +114,6 @@ def test_a_hot_key_reaches_its_bucket_once_per_sender(spark, monkeypatch):
         yield bucket["count"], bucket["arrivals"]
 
     source = spark.range(1200, numPartitions=12)
-    [(count, arrivals)] = parcels.reduce_by_bucket(source, produce, combine, reduce, "n long, arrivals long", 9).collect()
+    [(count, arrivals)] = parcels.exchange(source, produce, combine, 9).reduce(reduce, "a long, b long").collect()
     assert count == 1200
     assert arrivals <= 3
