@@ -42,6 +42,18 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """In a task, allocate from the system. Arrow's own pool would keep the peak for as long as the worker lives."""
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.system_memory_pool().release_unused()
+        pa.set_memory_pool(usual)
+
+
 def identity() -> list[Column]:
     """``doc`` and ``version``, which tell documents apart and order them even if ids are null or repeat."""
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("version")]
@@ -127,8 +139,8 @@ def map_batches(
     target = arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from (as_batch(values, target) for values in work(batches))
-        pa.default_memory_pool().release_unused()
+        with _returning_memory():
+            yield from (as_batch(values, target) for values in work(batches))
 
     task.__name__ = work.__name__
     return table.mapInArrow(task, schema)
@@ -147,9 +159,9 @@ def with_computed(
 
     def task(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         batches = divided(map(pa.RecordBatch.from_struct_array, rows), "input0")
-        for batch in gathered(batches, block_bytes):
-            yield as_batch(compute(*batch.columns), target).to_struct_array()
-        pa.default_memory_pool().release_unused()
+        with _returning_memory():
+            for batch in gathered(batches, block_bytes):
+                yield as_batch(compute(*batch.columns), target).to_struct_array()
 
     task.__name__ = compute.__name__
     # The optimizer would run a deterministic function once more for every filter on its result.
