@@ -15,8 +15,8 @@ from loamstar.llm.frames import text_bytes, with_computed
 from loamstar.llm.merge_replay import replay_merges
 from loamstar.llm.vocabulary import Vocabulary, pre_tokenize
 
-# Larger blocks share more words. A task needs about six times a block's size in memory.
-BLOCK_BYTES = 18 * 2**20
+# Larger blocks share more words. A task needs about eight times a block's size in memory.
+BLOCK_BYTES = 12 * 2**20
 
 ID_TYPE = np.dtype("<u4")
 
@@ -33,6 +33,21 @@ def _spell_out(lists: pa.LargeListArray, parts: pa.Array) -> pa.Array:
     return pa.concat_arrays(joined)
 
 
+def _encode_block(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, pa.Array]:
+    split = pre_tokenize(texts)
+    merged = replay_merges(split.words, vocabulary)
+    words = pack(merged.values.to_numpy().astype(ID_TYPE), ID_TYPE.itemsize * merged.offsets.to_numpy())
+    ids = _spell_out(split.texts, _spell_out(split.chunks, words))
+    return np.diff(unpack(ids)[1]) // ID_TYPE.itemsize, ids
+
+
+def _decode_block(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    data, offsets = unpack(ids)
+    if (offsets % ID_TYPE.itemsize).any():
+        raise ValueError("token_ids must hold whole 32-bit integers")
+    return _spell_out(pa.LargeListArray.from_arrays(offsets // ID_TYPE.itemsize, data.view(ID_TYPE)), tokens)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids``: little-endian unsigned 32-bit integers, as trainers read them.
 
@@ -41,12 +56,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     be null or repeat. Columns named like a result are replaced, and an empty table stays empty.
     """
 
-    def encode_block(texts: pa.Array) -> list:
-        split = pre_tokenize(texts)
-        merged = replay_merges(split.words, vocabulary)
-        words = pack(merged.values.to_numpy().astype(ID_TYPE), ID_TYPE.itemsize * merged.offsets.to_numpy())
-        ids = _spell_out(split.texts, _spell_out(split.chunks, words))
-        return [np.diff(unpack(ids)[1]) // ID_TYPE.itemsize, ids]
+    def encode_block(texts: pa.Array) -> tuple:
+        return _encode_block(texts, vocabulary)
 
     return with_computed(docs, [text_bytes()], encode_block, "n_tokens long, token_ids binary", block_bytes)
 
@@ -58,10 +69,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     tokens = vocabulary.tokens
 
-    def decode_ids(ids: pa.Array) -> list:
-        data, offsets = unpack(ids)
-        if (offsets % ID_TYPE.itemsize).any():
-            raise ValueError("token_ids must hold whole 32-bit integers")
-        return [_spell_out(pa.LargeListArray.from_arrays(offsets // ID_TYPE.itemsize, data.view(ID_TYPE)), tokens)]
+    def decode_block(ids: pa.Array) -> list:
+        return [_decode_block(ids, tokens)]
+
+    return with_computed(encoded, [F.col("token_ids")], decode_block, "decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, with one Python process per task instead of two."""
+
+    def round_trip(texts: pa.Array) -> list:
+        counts, ids = _encode_block(texts, vocabulary)
+        return [counts, ids, _decode_block(ids, vocabulary.tokens)]
 
-    return with_computed(encoded, [F.col("token_ids")], decode_ids, "decoded binary")
+    schema = "n_tokens long, token_ids binary, decoded binary"
+    return with_computed(docs, [text_bytes()], round_trip, schema, BLOCK_BYTES)

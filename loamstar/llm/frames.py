@@ -19,14 +19,15 @@ BATCH_BYTES = 2**19
 
 IDENTITY = ["doc", "version"]
 
+_TRANSFER_BYTES = 2**21
 _ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _bound_batches(spark: SparkSession) -> None:
-    """Send Python 4 MB at a time, unless the session names its own size. Results never depend on it."""
+    """Send Python little at a time, unless the session names its own size. Results never depend on it."""
     if spark.conf.get(_ARROW_BATCH, None) is None:
-        spark.conf.set(_ARROW_BATCH, 4 * 2**20)
+        spark.conf.set(_ARROW_BATCH, _TRANSFER_BYTES)
 
 
 @contextmanager
@@ -43,15 +44,16 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _returning_memory() -> Iterator[None]:
+def returning_memory() -> Iterator[None]:
     """In a task, allocate from the system. Arrow's own pool would keep the peak for as long as the worker lives."""
     usual = pa.default_memory_pool()
     pa.set_memory_pool(pa.system_memory_pool())
     try:
         yield
     finally:
-        pa.system_memory_pool().release_unused()
         pa.set_memory_pool(usual)
+        for pool in (usual, pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def identity() -> list[Column]:
@@ -131,6 +133,12 @@ def as_batch(values: Sequence[np.ndarray | pa.Array | list], schema: pa.Schema)
     return pa.record_batch([column.cast(field.type) for column, field in zip(typed, schema)], schema)
 
 
+def _in_small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The JVM takes in each result whole, outside its heap."""
+    rows = max(len(batch) * _TRANSFER_BYTES // (batch.nbytes + 1), 1)
+    return (batch[first : first + rows] for first in range(0, len(batch), rows))
+
+
 def map_batches(
     table: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
@@ -139,8 +147,9 @@ def map_batches(
     target = arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _returning_memory():
-            yield from (as_batch(values, target) for values in work(batches))
+        with returning_memory():
+            for values in work(batches):
+                yield from _in_small_parts(as_batch(values, target))
 
     task.__name__ = work.__name__
     return table.mapInArrow(task, schema)
@@ -159,9 +168,10 @@ def with_computed(
 
     def task(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         batches = divided(map(pa.RecordBatch.from_struct_array, rows), "input0")
-        with _returning_memory():
+        with returning_memory():
             for batch in gathered(batches, block_bytes):
-                yield as_batch(compute(*batch.columns), target).to_struct_array()
+                parts = _in_small_parts(as_batch(compute(*batch.columns), target))
+                yield from (part.to_struct_array() for part in parts)
 
     task.__name__ = compute.__name__
     # The optimizer would run a deterministic function once more for every filter on its result.

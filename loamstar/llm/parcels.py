@@ -51,13 +51,15 @@ def _unwrap(batches: Batches) -> Iterator[pa.RecordBatch]:
 def _hop(source: DataFrame, produce: Callable, combine: Combiner, buckets: int, stride: int) -> DataFrame:
     """Send every record to one of the ``stride`` neighbouring partitions among which its bucket lies."""
 
+    def sort_into_parcels(records: pa.RecordBatch) -> Sequence:
+        routes = (mix(records["key"].to_numpy()) % np.uint64(buckets)).astype(np.int32) // stride
+        order = np.argsort((routes - routes.min()).astype(np.uint16), kind="stable")
+        firsts, sizes = runs(changes(routes[order]))
+        parcels = [_wrap(records.take(order[first : first + size])) for first, size in zip(firsts, sizes)]
+        return routes[order[firsts]] * stride, parcels
+
     def send(batches: Batches) -> Iterator[Sequence]:
-        for records in map(combine, gathered(produce(batches), BUFFER_BYTES)):
-            routes = (mix(records["key"].to_numpy()) % np.uint64(buckets)).astype(np.int64) // stride
-            order = np.argsort((routes - routes.min()).astype(np.uint16), kind="stable")
-            firsts, sizes = runs(changes(routes[order]))
-            parcels = [_wrap(records.take(order[first : first + size])) for first, size in zip(firsts, sizes)]
-            yield routes[order[firsts]] * stride, parcels
+        return map(sort_into_parcels, map(combine, gathered(produce(batches), BUFFER_BYTES)))
 
     neighbours = F.least(F.lit(stride), buckets - F.col("route"))
     partition = F.col("route") + F.pmod(F.hash("parcel"), neighbours) if stride > 1 else F.col("route")

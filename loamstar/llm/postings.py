@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamstar.llm.arrays import changes, merge_spans, offsets_of, owners, pack, portions, ranges, unpack
-from loamstar.llm.frames import IDENTITY, arrow_schema, as_batch, divided, gathered, identity, map_batches, text_bytes
+from loamstar.llm.frames import (
+    IDENTITY,
+    arrow_schema,
+    as_batch,
+    divided,
+    gathered,
+    identity,
+    map_batches,
+    returning_memory,
+    text_bytes,
+)
 from loamstar.llm.words import LETTERS_AND_DIGITS, split_words
 from loamstar.operators.joins import union_all
 from loamstar.sources.scratch import materialize, scratch_folder
@@ -177,8 +187,9 @@ class PositionalIndex(NamedTuple):
         schema = arrow_schema(_MATCHES)
 
         def search_segment(rows: pa.Table) -> pa.Table:
-            found = _search_segment(rows, ids, coded, slop, unite)
-            return pa.Table.from_batches([as_batch(values, schema) for values in found], schema)
+            with returning_memory():
+                found = _search_segment(rows, ids, coded, slop, unite)
+                return pa.Table.from_batches([as_batch(values, schema) for values in found], schema)
 
         terms = phrases.select(F.explode(F.array_append("terms", _DOCUMENT_LIST)).alias("term")).distinct()
         needed = self.postings.join(F.broadcast(terms), "term", "semi")

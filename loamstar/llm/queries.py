@@ -6,7 +6,7 @@ These are reports: where an operator gives whole texts or token ids, they give a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamstar.llm.bpe import decode, encode
+from loamstar.llm.bpe import encode_and_decode
 from loamstar.llm.byte_repeats import remove_repeated_bytes
 from loamstar.llm.decontamination import flag_contamination
 from loamstar.llm.frames import text_bytes
@@ -54,7 +54,7 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its token ids and of what they decode to."""
     vocabulary = read_ranks(tokenizer_file(RANKS_FILE, tokenizer_dir))
-    return decode(encode(read_table(spark, corpus_dir), vocabulary), vocabulary).selectExpr(
+    return encode_and_decode(read_table(spark, corpus_dir), vocabulary).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
