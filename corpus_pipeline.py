@@ -11,7 +11,7 @@ before the last return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamstar.llm.bpe import decode, encode
+from loamstar.llm.bpe import encode_and_decode
 from loamstar.llm.byte_repeats import remove_repeated_bytes
 from loamstar.llm.decontamination import flag_contamination
 from loamstar.llm.jaccard import drop_near_duplicates
@@ -66,7 +66,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, with digests of them and of their decoding. A null text has no tokens."""
     vocabulary = read_ranks(tokenizer_file(RANKS_FILE))
-    return decode(encode(docs.select("doc_id", "text"), vocabulary), vocabulary).selectExpr(
+    return encode_and_decode(docs.select("doc_id", "text"), vocabulary).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256", "token_ids"
     )
 
