@@ -41,18 +41,20 @@ class CatalogueFact:
     def apply(self, tables: Mapping[str, DataFrame], number: int) -> None:
         """Add delivery ``number``, which holds rows of any of the five tables. Known rows are passed over.
 
-        Numbers must rise. A delivery whose number has been applied is skipped, and an interrupted one is
-        completed by the next call.
+        Numbers must rise. Repeating a delivery changes nothing, one that brings new rows under a past number
+        is refused, and an interrupted one is completed by the next call.
         """
-        applied = self.combinations.label()
+        applied, members = self.combinations.label(), self._unknown_members(tables)
         if applied is not None and number <= applied:
-            return
-        self._add_members(tables, number)
+            if members.isEmpty():
+                return
+            raise ValueError(f"delivery {number} has new rows, but {applied} is applied; give it a higher number")
+        self.members.append(members.withColumn("delivery", F.lit(number).cast("long")))
         is_new = F.lit(True) if applied is None else F.col("delivery") > applied
         added = _new_combinations(self.members.read().withColumn("is_new", is_new))
         self.combinations.append(added.withColumn("delivery", F.lit(number).cast("long")), number)
 
-    def _add_members(self, tables: Mapping[str, DataFrame], number: int) -> None:
+    def _unknown_members(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         members = union_all(
             table.selectExpr(
                 f"{list(_KINDS).index(name)} AS kind", "id", "id AS plant_id" if name == "plants" else "plant_id"
@@ -61,9 +63,7 @@ class CatalogueFact:
             if name in _KINDS
         )
         members = members.dropna().distinct()
-        if self.members.exists():
-            members = lookup(members, self.members.read(), members.columns, "anti")
-        self.members.append(members.withColumn("delivery", F.lit(number).cast("long")))
+        return lookup(members, self.members.read(), members.columns, "anti") if self.members.exists() else members
 
 
 def _new_combinations(members: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamstar.sources.stored import DatedTable
+from loamstar.sources.days import DayPartitions, days_of
 
 
 class DailyWaterings:
-    """Waterings and distinct gardeners per day and plant, stored by day. ``period`` files the log behind it."""
+    """Waterings and distinct gardeners per day and plant, stored by day."""
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "day"):
-        self.log = DatedTable(spark, f"{path}/waterings", "created_at", period)
-        self.summary = DatedTable(spark, f"{path}/summary", "watered_on", "day")
+    def __init__(self, spark: SparkSession, path: str):
+        self.log = DayPartitions(spark, f"{path}/waterings", "created_at")
+        self.summary = DayPartitions(spark, f"{path}/summary", "watered_on")
 
     def read(self) -> DataFrame:
         return self.summary.read()
@@ -23,11 +23,11 @@ class DailyWaterings:
         after a failure between the two writes. Waterings without a time are left out.
         """
         batch = batch.select("id", "user_id", "plant_id", "created_at").dropna(subset="created_at")
-        days = self.log.days_of(batch)
+        days = days_of(batch, "created_at")
         self.log.append(self.log.unseen(batch, "id", days))
         counts = (
             self.log.read_days(days)
             .groupBy(F.to_date("created_at").alias("watered_on"), "plant_id")
             .agg(F.count("*").alias("waterings"), F.count_distinct("user_id").alias("gardeners"))
         )
-        self.summary.replace_days(counts.withColumn("written_by", F.lit(number).cast("long")), days)
+        self.summary.replace_days(counts.withColumn("written_by", F.lit(number).cast("long")))

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from loamstar.operators.joins import lookup
 from loamstar.operators.versions import newest_versions
-from loamstar.sources.stored import DatedTable
+from loamstar.sources.days import days_of
+from loamstar.sources.stored import StoredTable
 
 
 class CurrentTable:
-    """One row per ``id``, filed by ``created_at``. Mostly young rows change, so a merge rewrites few periods."""
+    """One row per ``id``, filed by ``created_at``. Mostly young rows change, so a merge rewrites few days."""
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "day"):
-        self.table = DatedTable(spark, path, "created_at", period)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = StoredTable(spark, path)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -20,12 +21,22 @@ class CurrentTable:
     def apply(self, changes: DataFrame) -> None:
         """Merge versions in. Their order doesn't matter, repeating them changes nothing, and nor does a failure."""
         if not self.table.exists():
-            self.table.replace(newest_versions(changes))
+            self.table.replace_days(newest_versions(changes), "created_at")
             return
-        # A new version can have another creation date than the stored one that it replaces.
-        rivals = lookup(self.table.read(), changes.select("id").distinct(), "id", "semi")
-        days = self.table.days_of(changes.unionByName(rivals))
-        self.table.replace_days(newest_versions(self.table.read_days(days).unionByName(changes)), days)
+        days = days_of(changes, "created_at")
+        days |= self._other_days(lookup(changes.select("id").distinct(), self.table.read_days(days), "id", "anti"))
+        self.table.replace_days(newest_versions(self.table.read_days(days).unionByName(changes)), "created_at", days)
+
+    def _other_days(self, ids: DataFrame) -> set:
+        """Where ids lie whose creation date has changed.
+
+        Nearly all ids that aren't found on their own day are new and so above the stored ones. Their
+        range lets Parquet's statistics rule out the other days' rows unread.
+        """
+        least, greatest = ids.agg(F.min("id"), F.max("id")).first()
+        if least is None:
+            return set()
+        return days_of(lookup(self.read().where(F.col("id").between(least, greatest)), ids, "id", "semi"), "created_at")
 
     def apply_and_report(self, changes: DataFrame) -> DataFrame:
         """Merge, and return the table with each id's ``outcome``: "kept", "inserted" or "updated"."""

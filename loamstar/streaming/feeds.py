@@ -6,6 +6,7 @@ filed by the day of the event, and a batch reads and rewrites only the days that
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,20 +21,22 @@ from loamstar.operators.products import fanout_join
 from loamstar.plans.dimensions import with_plant_name, with_user_name
 from loamstar.plans.inputs import ModelInputs
 from loamstar.schemas import AUDIT_COLUMNS
+from loamstar.sources.days import DayPartitions, days_of
 from loamstar.sources.scratch import materialize
-from loamstar.sources.stored import DatedTable
+from loamstar.sources.stored import StoredTable
 
 REFRESH_WINDOW = timedelta(hours=12)
 EARLY_DAYS = 2
 
 _USER_AND_PLANT = ["user_id", "plant_id"]
+_EPOCH_DAY = date(1970, 1, 1).toordinal()
 
 
 class WateringDimension:
     """``dim_watering_histories``, appended to as waterings arrive. ``inputs`` supplies users and plants."""
 
-    def __init__(self, spark: SparkSession, path: str, inputs: ModelInputs, period: str = "day"):
-        self.table = DatedTable(spark, path, "watered_on", period)
+    def __init__(self, spark: SparkSession, path: str, inputs: ModelInputs):
+        self.table = DayPartitions(spark, f"{path}/dimension", "watered_on")
         self.inputs = inputs
 
     def read(self) -> DataFrame:
@@ -44,58 +47,46 @@ class WateringDimension:
         key = "watering_history_id"
         # Rows are filed before their times are filled, so that a copy is found under any later run time.
         dated = waterings.withColumn("watered_on", F.to_date("created_at")).withColumnRenamed("id", key)
-        fresh = backfill_audit(fill_numeric(self.table.unseen(dated, key)), self.inputs.run_time)
-        named = with_user_name(with_plant_name(fresh, self.inputs), self.inputs)
+        fresh = materialize(backfill_audit(fill_numeric(self.table.unseen(dated, key)), self.inputs.run_time))
+
+        def referenced(name: str) -> DataFrame:
+            """Only the batch's own users or plants, so that no other names are cleaned."""
+            ids = fresh.select(F.col({"users": "user_id", "plants": "plant_id"}[name]).alias("id")).distinct()
+            return lookup(self.inputs.read(name), ids, "id", "semi")
+
+        inputs = replace(self.inputs, read=referenced)
+        named = with_user_name(with_plant_name(fresh, inputs), inputs)
         self.table.append(named.select(key, "user_name", "plant_name", *AUDIT_COLUMNS, "watered_on"))
 
 
 class WateringWindows:
     """Waterings per plant category in the twelve-hour windows of the refresh, and how many were stored late."""
 
-    def __init__(self, spark: SparkSession, path: str, plants: DataFrame, period: str = "day"):
-        self.log = DatedTable(spark, f"{path}/waterings", "created_at", period)
-        self.counts = DatedTable(spark, f"{path}/counts", "window_start", period)
+    def __init__(self, spark: SparkSession, path: str, plants: DataFrame):
+        self.log = DayPartitions(spark, f"{path}/waterings", "created_at")
+        self.counts = DayPartitions(spark, f"{path}/counts", "window_start")
         self.plants = plants
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
     def apply(self, waterings: DataFrame) -> None:
-        """Log the new waterings under an entry number, then add all entries that the counts don't hold yet.
-
-        The counts are stored together with their last entry's number, so a crash between the two
-        writes neither loses nor doubles any.
-        """
-        entry = (self.log.label() or 0) + 1
-        fresh = self.log.unseen(waterings.drop("user_id").dropna(subset="created_at"), "id")
-        self.log.append(fresh.withColumn("entry", F.lit(entry)), entry)
-
-        added = self._count(self.log.read().where(F.col("entry") > (self.counts.label() or 0)))
-        if not self.counts.exists():
-            self.counts.append(added, entry)
-            return
-        added = materialize(added)
-        days = self.counts.days_of(added)
-        self.counts.replace_days(self._total(self.counts.read_days(days).union(added)), days, entry)
-
-    def _count(self, waterings: DataFrame) -> DataFrame:
-        return self._total(
-            with_category_id(waterings, self.plants)
+        """Log the new waterings and recount their days, which a crash or a repeat cannot make wrong."""
+        waterings = waterings.drop("user_id").dropna(subset="created_at")
+        days = days_of(waterings, "created_at")
+        self.log.append(self.log.unseen(waterings, "id", days))
+        self.counts.replace_days(
+            with_category_id(self.log.read_days(days), self.plants)
             .withColumn("window_start", slot_start(F.col("created_at"), REFRESH_WINDOW))
             .withColumn("window_end", F.col("window_start") + F.lit(REFRESH_WINDOW))
-            .selectExpr("*", "1 AS waterings", "if(updated_at >= window_end, 1, 0) AS late_waterings")
-        )
-
-    @staticmethod
-    def _total(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("window_start", "window_end", "plant_category_id").agg(
-            F.sum("waterings").alias("waterings"), F.sum("late_waterings").alias("late_waterings")
+            .groupBy("window_start", "window_end", "plant_category_id")
+            .agg(F.expr("count(*) AS waterings"), F.expr("count_if(updated_at >= window_end) AS late_waterings"))
         )
 
 
 def _day_number(time: Column | str) -> Column:
     """The date of a time, numbered as by ``date.toordinal``."""
-    return F.unix_date(F.to_date(time)) + date(1970, 1, 1).toordinal()
+    return F.unix_date(F.to_date(time)) + _EPOCH_DAY
 
 
 def _dates(numbers: Iterable[int]) -> set[date]:
@@ -112,28 +103,37 @@ def _on_each_day(rows: DataFrame, first: Column | str, last: Column | str) -> Da
     return rows.withColumn("day", F.explode(F.sequence(_day_number(first), _day_number(last))))
 
 
-def _rounds_on(rounds: DataFrame, user_days: DataFrame) -> DataFrame:
+def _filed(rounds: DataFrame) -> DataFrame:
+    """Each round once for every date that it ``reaches``, so that reading a day finds all rounds in it."""
+    reaches = F.date_from_unix_date(F.col("day") - _EPOCH_DAY)
+    return _on_each_day(rounds, "first_at", "last_at").withColumn("reaches", reaches).drop("day")
+
+
+def _rounds_on(filed: DataFrame, user_days: DataFrame) -> DataFrame:
     """The rounds that reach into one of the pairs of user and day."""
-    reaching = lookup(_on_each_day(rounds, "first_at", "last_at"), user_days, ["user_id", "day"], "semi")
-    return materialize(reaching.drop("day").distinct())
+    reaching = lookup(filed.withColumn("day", _day_number("reaches")), user_days, ["user_id", "day"], "semi")
+    return materialize(reaching.drop("day", "reaches").distinct())
 
 
 class WateringRounds:
-    """Each user's rounds of the garden. A late watering can extend a round or unite two."""
+    """Each user's rounds of the garden. A late watering can extend a round or unite two.
+
+    The rounds are rewritten from themselves, so their days must change in one step.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "day"):
-        self.log = DatedTable(spark, f"{path}/waterings", "created_at", period)
-        self.rounds = DatedTable(spark, f"{path}/rounds", "last_at", period)
+    def __init__(self, spark: SparkSession, path: str):
+        self.log = DayPartitions(spark, f"{path}/waterings", "created_at")
+        self.rounds = StoredTable(spark, f"{path}/rounds")
 
     def read(self) -> DataFrame:
-        return self.rounds.read()
+        return self.rounds.read().where("reaches = date(last_at)").drop("reaches")
 
     def apply(self, waterings: DataFrame) -> None:
         """Log the new waterings, then form anew from the log the rounds that the batch can affect."""
         waterings = waterings.drop("updated_at").dropna(subset=["user_id", "created_at"])
         self.log.append(self.log.unseen(waterings, "id"))
         if not self.rounds.exists():
-            self.rounds.replace(watering_rounds(self.log.read()))
+            self.rounds.replace_days(_filed(watering_rounds(self.log.read())), "reaches")
         else:
             self._regroup(waterings)
 
@@ -141,20 +141,17 @@ class WateringRounds:
         """Replace a user's rounds on the days that lie within a pause of one of their arriving waterings."""
         user_day, pause, time = ["user_id", "day"], F.lit(LONGEST_PAUSE_IN_ROUND), F.col("created_at")
         touched = materialize(_on_each_day(waterings, time - pause, time + pause).select(user_day).distinct())
-        since = min(_dates_of(touched), default=None)
-        if since is None:
-            return
-        outdated = _rounds_on(self.rounds.read_since(since), touched)
+        outdated = _rounds_on(self.rounds.read_days(_dates_of(touched)), touched)
 
         # Those rounds can reach into further days, which must be read to see them whole.
         needed = touched.union(_on_each_day(outdated, "first_at", "last_at").select(user_day)).distinct()
         logged = self.log.read_days(_dates_of(needed))
         nearby = lookup(logged.withColumn("day", _day_number(time)), needed, user_day, "semi")
-        regrouped = _rounds_on(watering_rounds(nearby), touched)
+        regrouped = _rounds_on(_filed(watering_rounds(nearby)), touched)
 
-        days = self.rounds.days_of(outdated.union(regrouped))
+        days = days_of(_filed(outdated.union(regrouped)), "reaches")
         kept = lookup(self.rounds.read_days(days), outdated, ["user_id", "first_at"], "anti")
-        self.rounds.replace_days(kept.union(regrouped), days)
+        self.rounds.replace_days(kept.union(_filed(regrouped)), "reaches", days)
 
 
 def _shifted(days: Iterable[date], direction: int) -> set[date]:
@@ -165,10 +162,10 @@ def _shifted(days: Iterable[date], direction: int) -> set[date]:
 class EarlyWaterings:
     """Newly added plants matched with the waterings of their first two days. Either side may arrive first."""
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "day"):
-        self.additions = DatedTable(spark, f"{path}/additions", "added_at", period)
-        self.waterings = DatedTable(spark, f"{path}/waterings", "watered_at", period)
-        self.matches = DatedTable(spark, f"{path}/matches", "watered_at", period)
+    def __init__(self, spark: SparkSession, path: str):
+        self.additions = DayPartitions(spark, f"{path}/additions", "added_at")
+        self.waterings = DayPartitions(spark, f"{path}/waterings", "watered_at")
+        self.matches = DayPartitions(spark, f"{path}/matches", "watered_at")
 
     def read(self) -> DataFrame:
         return self.matches.read()
@@ -178,7 +175,7 @@ class EarlyWaterings:
         columns = ["id", "created_at", *_USER_AND_PLANT]
         added = owned.select(columns).dropna().toDF("my_plant_id", "added_at", *_USER_AND_PLANT)
         watered = waterings.select(columns).dropna().toDF("watering_history_id", "watered_at", *_USER_AND_PLANT)
-        added_on, watered_on = self.additions.days_of(added), self.waterings.days_of(watered)
+        added_on, watered_on = days_of(added, "added_at"), days_of(watered, "watered_at")
         self.additions.append(self.additions.unseen(added, added.columns, added_on))
         self.waterings.append(self.waterings.unseen(watered, "watering_history_id", watered_on))
 

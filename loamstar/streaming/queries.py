@@ -2,7 +2,7 @@
 
 Tables and progress are kept in ``work_dir``, by default a scratch folder. Called again with the same
 ``work_dir``, a function takes only the files that have arrived since. For a feed that keeps running,
-or one that files its tables by day rather than by month, use ``runner.start``.
+use ``runner.start``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,6 @@ from loamstar.sources.folders import ParquetFolder, read_source
 from loamstar.sources.scratch import scratch_folder
 from loamstar.streaming import feeds, runner
 
-# A dump brings a long history at once, which by day would make many small files.
-_PERIOD = "month"
-
 
 def _catch_up(spark: SparkSession, source_dir: str, work_dir: str, feed: runner.Feed, *tables: str) -> DataFrame:
     inboxes = {table: ParquetFolder(spark, source_dir).location(table) for table in tables}
@@ -26,32 +23,32 @@ def _catch_up(spark: SparkSession, source_dir: str, work_dir: str, feed: runner.
 def stream_dim_watering_histories(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """The watering dimension, fed as waterings arrive rather than reloaded twice a day."""
     work_dir = work_dir or scratch_folder(spark, "feed")
-    feed = feeds.WateringDimension(spark, work_dir, ModelInputs.from_dump(spark, source_dir), _PERIOD)
+    feed = feeds.WateringDimension(spark, work_dir, ModelInputs.from_dump(spark, source_dir))
     return _catch_up(spark, source_dir, work_dir, feed, "watering_histories")
 
 
 def stream_my_plants_upsert(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """The newest version of every owned plant, from versions that arrive in any order."""
     work_dir = work_dir or scratch_folder(spark, "feed")
-    return _catch_up(spark, source_dir, work_dir, CurrentTable(spark, work_dir, _PERIOD), "user_plants")
+    return _catch_up(spark, source_dir, work_dir, CurrentTable(spark, work_dir), "user_plants")
 
 
 def stream_watering_windows(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Waterings per plant category and twelve-hour window, late ones included."""
     work_dir = work_dir or scratch_folder(spark, "feed")
-    feed = feeds.WateringWindows(spark, work_dir, read_source(spark, source_dir, "plants"), _PERIOD)
+    feed = feeds.WateringWindows(spark, work_dir, read_source(spark, source_dir, "plants"))
     return _catch_up(spark, source_dir, work_dir, feed, "watering_histories")
 
 
 def stream_watering_rounds(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each user's waterings, grouped into rounds of the garden."""
     work_dir = work_dir or scratch_folder(spark, "feed")
-    feed = feeds.WateringRounds(spark, work_dir, _PERIOD)
+    feed = feeds.WateringRounds(spark, work_dir)
     return _catch_up(spark, source_dir, work_dir, feed, "watering_histories")
 
 
 def stream_early_waterings(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """The waterings that newly added plants got in their first two days."""
     work_dir = work_dir or scratch_folder(spark, "feed")
-    feed = feeds.EarlyWaterings(spark, work_dir, _PERIOD)
+    feed = feeds.EarlyWaterings(spark, work_dir)
     return _catch_up(spark, source_dir, work_dir, feed, "user_plants", "watering_histories")

@@ -16,6 +16,9 @@ from loamstar.sources.scratch import scratch_scope
 
 BATCH_BYTES = 64 * 2**30
 
+# By default Spark ignores a file that is dated a week before the newest, and moved or restored files keep their dates.
+_ANY_AGE = "3650000d"
+
 
 class Feed(Protocol):
     """Stored tables that are kept up to date from batches. Applying a batch twice must change nothing."""
@@ -30,7 +33,8 @@ def arriving(spark: SparkSession, path: str, table: str, batch_bytes: int = BATC
     if files.exists(spark, path) and not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so the file's name is made a pattern.
         path = re.sub(r"(\w)$", r"[\1]", path)
-    return spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE).parquet(path)
 
 
 def start(

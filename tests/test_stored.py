@@ -12,8 +12,9 @@ from loamstar.incremental.rollups import DailyWaterings
 from loamstar.incremental.upsert import CurrentTable
 from loamstar.operators.versions import change_feed
 from loamstar.plans.facts import CATALOGUE_KEYS
-from loamstar.sources.stored import DatedTable, StoredTable
-from tests.helpers import AS_IF_LARGE, in_order, rows_of, settings
+from loamstar.sources.days import DayPartitions
+from loamstar.sources.stored import StoredTable
+from tests.helpers import in_order, rows_of
 
 MAY_1, MAY_2, JUNE_1 = datetime(2024, 5, 1), datetime(2024, 5, 2), datetime(2024, 6, 1)
 VERSIONS = "id long, created_at timestamp_ntz, updated_at timestamp_ntz, note string"
@@ -44,34 +45,32 @@ def test_a_table_can_be_replaced_from_itself_under_a_new_schema(spark, tmp_path)
         table.append(earlier)
 
 
-@pytest.mark.parametrize("period", ["day", "month"])
-def test_replacing_days_touches_no_other_period(spark, tmp_path, period):
-    columns = "id long, at timestamp_ntz"
+def test_replacing_a_partition_touches_no_other_day(spark, tmp_path):
+    table, columns = DayPartitions(spark, str(tmp_path), "at"), "id long, at timestamp_ntz"
     rows = [(1, MAY_1), (2, MAY_2), (3, JUNE_1), (4, None)]
-    DatedTable(spark, str(tmp_path), "at", period).append(spark.createDataFrame(rows, columns))
-    table = DatedTable(spark, str(tmp_path), "at")
+    table.append(spark.createDataFrame(rows, columns))
     june = table.read_days([JUNE_1.date()]).inputFiles()
-    table.replace_days(spark.createDataFrame([(5, MAY_1)], columns), {MAY_1.date(), None})
-    assert rows_of(table.read()) == [(2, MAY_2), (3, JUNE_1), (5, MAY_1)]
-    assert rows_of(table.read_since(MAY_2.date())) == rows[1:3]
+    table.replace_days(spark.createDataFrame([(5, MAY_1)], columns))
+    assert rows_of(table.read()) == [*rows[1:], (5, MAY_1)]
     assert len(june) == 1 and table.read_days([JUNE_1.date()]).inputFiles() == june
-    assert rows_of(table.unseen(spark.createDataFrame(rows * 2, columns), "id")) == [rows[0], rows[3]]
+    assert rows_of(table.unseen(spark.createDataFrame(rows * 2, columns), "id")) == [rows[0]]
 
 
-def test_a_busy_day_is_written_by_many_tasks(spark, tmp_path):
-    table = DatedTable(spark, str(tmp_path), "at")
-    with settings(spark, AS_IF_LARGE):
-        table.append(spark.range(10_000).selectExpr("id", "if(id = 0, DATE '2024-06-01', DATE '2024-05-01') AS at"))
-    assert [len(table.read_days([day.date()]).inputFiles()) for day in (MAY_1, JUNE_1)] == [8, 1]
+def test_days_are_replaced_in_one_step_and_every_dead_one_is_listed(spark, tmp_path):
+    table, columns = StoredTable(spark, str(tmp_path)), "id long, at timestamp_ntz"
+    table.replace_days(spark.createDataFrame([(1, MAY_1), (2, MAY_2), (3, JUNE_1), (4, None)], columns), "at")
+    june = table.read_days([JUNE_1.date()]).inputFiles()
+    table.replace_days(spark.createDataFrame([(5, MAY_1)], columns), "at", {MAY_1.date(), None})
+    assert rows_of(StoredTable(spark, str(tmp_path)).read()) == [(2, MAY_2), (3, JUNE_1), (5, MAY_1)]
+    assert len(june) == 1 and table.read_days([JUNE_1.date()]).inputFiles() == june
+    assert [folder.split("=")[-1] for folder in table.superseded_folders()] == ["2024-05-01", "undated"]
 
 
-def test_a_period_that_appends_have_scattered_is_gathered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("loamstar.sources.stored.MAX_FOLDERS_PER_PERIOD", 2)
-    table, rows = DatedTable(spark, str(tmp_path), "at"), [(0, JUNE_1), (1, MAY_1), (2, MAY_1), (3, MAY_1)]
-    for row in rows:
-        assert table.append(spark.createDataFrame([row], "id long, at timestamp_ntz"), label=row[0]) == 1
-    assert rows_of(table.read()) == rows
-    assert len(table.read().inputFiles()) == 2 and table.label() == 3
+def test_a_busy_day_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("loamstar.sources.days.ROWS_PER_TASK", 1300)
+    table = DayPartitions(spark, str(tmp_path), "at")
+    table.append(spark.range(10_000).selectExpr("id", "if(id = 0, DATE '2024-06-01', DATE '2024-05-01') AS at"))
+    assert [len(table.read_days([day.date()]).inputFiles()) for day in (MAY_1, JUNE_1)] == [8, 1]
 
 
 def test_a_merge_keeps_the_newest_version_wherever_it_was_filed(spark, tmp_path):
@@ -135,6 +134,8 @@ def test_the_catalogue_fact_grows_to_what_a_rebuild_gives(spark, tmp_path, monke
         fact.apply(delivery([3], 10, 20), 2)
     for _ in range(2):
         fact.apply(delivery([], 20, 24), 3)
+    with pytest.raises(ValueError, match="delivery 2 has new rows"):
+        fact.apply(delivery([9], 0, 0), 2)
 
     old, whole = rebuilt([1, 2], 14), rebuilt([1, 2, 3], 24)
     assert old and rows_of(fact.read()) == in_order((*row, 3, row not in old) for row in whole)

@@ -1,5 +1,8 @@
 """The feeds give their batch result whatever the arrival order, batch sizes, failures and restarts."""
 
+import os
+import re
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
@@ -7,9 +10,11 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from loamstar.incremental.upsert import CurrentTable
-from loamstar.sources import files
+from loamstar.sources.days import DayPartitions
+from loamstar.sources.stored import StoredTable
 from loamstar.streaming import queries, runner
 from loamstar.streaming.feeds import WateringRounds
 from tests.dumps import write_table
@@ -27,20 +32,24 @@ WRITES = {
 }
 
 
-def crash_after(writes):
-    """A stand-in for ``write_note`` with which the process seems to die just after so many writes."""
-    write_note, done = files.write_note, []
+def crash_after(patch, writes):
+    """Have the process seem to die just after so many writes to its tables."""
+    done = []
 
-    def write_then_crash(*args):
-        done.append(write_note(*args))
-        if len(done) == writes:
-            raise OSError("made-up crash")
+    def crashing(write):
+        def write_then_crash(*args):
+            done.append(write(*args))
+            if len(done) == writes:
+                raise OSError("made-up crash")
 
-    return write_then_crash
+        return write_then_crash
+
+    for kind, method in ((DayPartitions, "append"), (DayPartitions, "replace_days"), (StoredTable, "replace_days")):
+        patch.setattr(kind, method, crashing(getattr(kind, method)))
 
 
 @pytest.mark.parametrize("query", WRITES, ids=lambda query: query.__name__)
-def test_shuffled_arrivals_and_crashes_change_nothing(spark, query, awkward_dump, tmp_path, monkeypatch):
+def test_shuffled_arrivals_old_files_and_crashes_change_nothing(spark, query, awkward_dump, tmp_path, monkeypatch):
     rows = {path.stem: pq.read_table(path).to_pylist() for path in Path(awkward_dump).glob("*.parquet")}
     for name in ("users", "plants"):
         write_table(tmp_path / "in" / f"{name}.parquet", name, rows[name])
@@ -49,15 +58,46 @@ def test_shuffled_arrivals_and_crashes_change_nothing(spark, query, awkward_dump
     # The second batch dies after its first write, the third after its last but before Spark notes it as done.
     for part, crash in enumerate([None, 1, WRITES[query]]):
         for name in STREAMED:
-            write_table(tmp_path / "in" / f"{name}.parquet" / f"{part}.parquet", name, rows[name][part::3])
+            write_table(path := tmp_path / "in" / f"{name}.parquet" / f"{part}.parquet", name, rows[name][part::3])
+            years_back = time.time() - part * timedelta(days=365).total_seconds()
+            os.utime(path, (years_back, years_back))
         if crash:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-                patch.setattr(files, "write_note", crash_after(crash))
+                crash_after(patch, crash)
                 query(spark, *places)
         result = query(spark, *places)
     assert_same_as_sql(result, query, awkward_dump)
 
 
+@pytest.mark.parametrize("query", [q for q in WRITES if "watering" in q.__name__], ids=lambda query: query.__name__)
+def test_a_small_batch_neither_reads_nor_rewrites_other_days(spark, query, tmp_path, monkeypatch):
+    rows = [{"id": n, "user_id": 1, "plant_id": 1, "created_at": datetime(2024, 5, n, 12)} for n in (5, 15, 25)]
+    for name in ("users", "plants", *STREAMED):
+        write_table(tmp_path / "in" / f"{name}.parquet" / "0.parquet", name, rows)
+    places = str(tmp_path / "in"), str(tmp_path / "work")
+    query(spark, *places)
+    before = set((tmp_path / "work").rglob("*.parquet"))
+
+    scanned, scan, start = [], DataFrameReader.parquet, runner.start
+
+    def noting_files(reader, *paths):
+        scanned.extend((table := scan(reader, *paths)).inputFiles())
+        return table
+
+    def watched_start(*args):
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameReader, "parquet", noting_files)
+            (running := start(*args)).awaitTermination()
+        return running
+
+    monkeypatch.setattr(runner, "start", watched_start)
+    write_table(tmp_path / "in" / "watering_histories.parquet" / "1.parquet", STREAMED[1], [rows[1] | {"id": 99}])
+    query(spark, *places)
+    changed = before ^ set((tmp_path / "work").rglob("*.parquet"))
+    for touched in (scanned, changed):
+        assert set(re.findall(r"filed_on=([\d-]+)", str(touched))) == {"2024-05-15"}
+
+
 def test_a_late_watering_unites_rounds_that_span_days(spark, tmp_path):
     start, pause = datetime(2024, 5, 30, 22), timedelta(minutes=30)
     waterings = [(n, 1, n % 7, start + n * pause) for n in range(300)]
