@@ -1,10 +1,11 @@
-"""Suggesting a plant's category from its description, with naive Bayes over its words."""
+"""Suggesting a plant's category from its description, with naive Bayes over its words.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is a table of counts per word, so it knows every word however large the catalogue is.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamstar.functions.text import WAREHOUSE_PASSES, plain_text
@@ -14,11 +15,8 @@ from loamstar.sources.scratch import materialize
 # One plant in this many is kept out of training, to measure accuracy on.
 HOLD_OUT_EVERY = 5
 
-# The model knows the commonest words, so its size doesn't grow with the catalogue.
-VOCABULARY_SIZE = 2**16
-
-# A word that every description is given, so that there is a vocabulary even if all are blank.
-_OPENING = "^"
+# Logarithms are summed as whole multiples of this, so that equal descriptions get equal sums in any order.
+_LOG_UNIT = 2.0**-24
 
 
 def _examples(plants: DataFrame, categories: DataFrame) -> DataFrame:
@@ -30,27 +28,49 @@ def _examples(plants: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("id").alias("plant_id"),
         "known_category_id",
         (F.col("id") % HOLD_OUT_EVERY == 0).alias("held_out"),
-        F.array_prepend(F.coalesce(words, F.array()), _OPENING).alias("words"),
+        words.alias("words"),
     )
 
 
+def _word_counts(training: DataFrame, learned: list[int]) -> DataFrame:
+    """Each ``word`` with its ``uses`` in every one of the categories."""
+    uses = F.array(*[F.count_if(F.col("known_category_id") == category) for category in learned])
+    return training.withColumn("word", F.explode("words")).groupBy("word").agg(uses.alias("uses"))
+
+
+def _log_likelihoods(counts: DataFrame, plants: list[int]) -> Column:
+    """An aggregate over a description's words: its score in each category, with add-one smoothing."""
+    uses = [F.col("uses")[place] for place in range(len(plants))]
+    vocabulary, *totals = counts.agg(F.count("*"), *map(F.sum, uses)).first()
+    scores = []
+    for own, total, size in zip(uses, totals, plants):
+        evidence = F.coalesce(F.sum(F.rint(F.log1p(own) / _LOG_UNIT).cast("long")), F.lit(0)) * _LOG_UNIT
+        scores.append(math.log(size + 1) + evidence - F.count("uses") * math.log(total + vocabulary if vocabulary else 1))
+    return F.array(*scores)
+
+
 def suggest_categories(plants: DataFrame, categories: DataFrame) -> DataFrame:
     """Every plant's likeliest category and the model's confidence in it; null if no plant has a known one."""
     examples = materialize(_examples(plants, categories))
     described = ["plant_id", "known_category_id", "held_out"]
     training = examples.where("known_category_id IS NOT NULL AND NOT held_out")
     # The categories are a short, fixed list.
-    learned = sorted(category for (category,) in training.select("known_category_id").distinct().collect())
+    sizes = dict(training.groupBy("known_category_id").count().collect())
+    learned = sorted(sizes)
     if not learned:
         return examples.selectExpr(*described, "bigint(NULL) AS suggested_category_id", "double(NULL) AS confidence")
-    labels = F.lit(learned).cast("array<bigint>")
-    labelled = training.withColumn("label", F.array_position(labels, F.col("known_category_id")) - 1)
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    model = Pipeline(stages=[vocabulary, NaiveBayes()]).fit(labelled)
-    return model.transform(examples).select(
+    counts = materialize(_word_counts(training, learned))
+    scored = (
+        lookup(examples.select(*described, F.explode_outer("words").alias("word")), counts, "word")
+        .groupBy(described)
+        .agg(_log_likelihoods(counts, [sizes[category] for category in learned]).alias("scores"))
+        .withColumn("best", F.array_max("scores"))
+    )
+    place = F.array_position("scores", F.col("best")).cast("int")
+    return scored.select(
         *described,
-        F.get(labels, F.col("prediction").cast("int")).alias("suggested_category_id"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.element_at(F.lit(learned).cast("array<bigint>"), place).alias("suggested_category_id"),
+        F.expr("1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best)) AS confidence"),
     )
 
 

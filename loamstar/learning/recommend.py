@@ -1,40 +1,53 @@
-"""Suggesting plants from what other gardeners grow beside a user's own.
+"""Suggesting plants from what gardeners with similar gardens grow.
 
-A rule says what share of one plant's owners also own another. A plant's score for a user is its
-strongest rule from any plant that they own, or its share of all users if that is greater. Since the
-score is a maximum, a user's best plants are among the best of each rule list, and are found exactly
-without scoring the whole catalogue for everybody.
+Users are clustered by MinHash, as in Das et al. (2007), "Google News personalization": under each of
+a few hash functions a user joins the circle of their plant with the least hash. Two users so meet
+with the probability by which their gardens overlap. A rule says what share of a circle owns a plant,
+counting the members' whole gardens. No pairs of plants are formed, so all work is linear in the
+ownerships, however large a garden is.
+
+A plant's score for a user is its strongest rule in any of their circles, or its share of all users if
+that is greater. Since the score is a maximum, a user's best plants are among the best of each rule
+list, and are found exactly without scoring the whole catalogue for everybody.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamstar.operators.graphs import shared_pairs
 from loamstar.operators.joins import lookup, union_all
 from loamstar.operators.ordered import row_number, with_running
 
 SUGGESTIONS = 5
+HASH_FUNCTIONS = 8
 
-# Owners added to every plant's count, so that a rule resting on few owners isn't taken at face value.
+# Members added to every circle's count, so that a rule resting on few users isn't taken at face value.
 SHRINKAGE = 5
 
 _USER_AND_PLANT = ["user_id", "plant_id"]
 
 
 def popularity_rules(ownerships: DataFrame) -> DataFrame:
-    """Rules that hold for everybody, marked by a null ``owned_id``: each plant's share of all users."""
+    """Rules that hold for everybody, marked by a null ``circle``: each plant's share of all users."""
     users = ownerships.agg(F.count_distinct("user_id")).scalar()
     owners = ownerships.groupBy("plant_id").agg(F.count("*").alias("owners"))
-    return owners.select(F.expr("bigint(NULL) AS owned_id"), "plant_id", (F.col("owners") / users).alias("score"))
+    return owners.select(F.expr("bigint(NULL) AS circle"), "plant_id", (F.col("owners") / users).alias("score"))
+
+
+def circles_of(ownerships: DataFrame) -> DataFrame:
+    """Each ``user_id`` with every ``circle`` that they belong to."""
+    least = [F.min_by("plant_id", F.xxhash64(F.lit(seed), "plant_id")) for seed in range(HASH_FUNCTIONS)]
+    joined = ownerships.groupBy("user_id").agg(F.array_distinct(F.array(*least)).alias("circles"))
+    return joined.select("user_id", F.explode("circles").alias("circle"))
 
 
 def learn_rules(ownerships: DataFrame) -> DataFrame:
-    """``popularity_rules`` and both directions of every pair of plants that users share."""
-    both_ways = f"""inline(array(
-        (a AS owned_id, b AS plant_id, shared / (holders_a + {SHRINKAGE}) AS score),
-        (b AS owned_id, a AS plant_id, shared / (holders_b + {SHRINKAGE}) AS score)
-    ))"""
-    return shared_pairs(ownerships, *_USER_AND_PLANT).selectExpr(both_ways).union(popularity_rules(ownerships))
+    """``popularity_rules``, and for every circle the plants that at least two of its members own."""
+    circles = circles_of(ownerships)
+    owners = lookup(ownerships, circles, "user_id").groupBy("circle", "plant_id").agg(F.count("*").alias("owners"))
+    sizes = circles.groupBy("circle").agg(F.count("*").alias("members"))
+    shared = lookup(owners.where("owners >= 2"), sizes, "circle")
+    rules = shared.selectExpr("circle", "plant_id", f"owners / (members + {SHRINKAGE}) AS score")
+    return rules.union(popularity_rules(ownerships))
 
 
 def suggest(ownerships: DataFrame, rules: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
@@ -57,14 +70,14 @@ def _offers(ownerships: DataFrame, rules: DataFrame, count: int) -> DataFrame:
     Lists are joined in pages that grow with the square root of the rank, so that a small garden reads
     little and a huge one is spread over many tasks.
     """
-    ranked = with_running(rules, ["owned_id"], [F.desc("score"), "plant_id"], rank=row_number())
-    lengths = ranked.groupBy("owned_id").agg(F.count("*").alias("length"))
+    ranked = with_running(rules, ["circle"], [F.desc("score"), "plant_id"], rank=row_number())
+    lengths = ranked.groupBy("circle").agg(F.count("*").alias("length"))
     gardens = ownerships.groupBy("user_id").agg((F.count("*") + count).alias("wanted"))
-    lists = union_all([lookup(ownerships.toDF("user_id", "owned_id"), gardens, "user_id"), gardens])
-    pages = lookup(lists, lengths, "owned_id", "inner").selectExpr(
-        "user_id", "owned_id", "wanted", "explode(sequence(1, int(sqrt(least(wanted, length))))) AS page"
+    lists = union_all([lookup(circles_of(ownerships), gardens, "user_id"), gardens])
+    pages = lookup(lists, lengths, "circle", "inner").selectExpr(
+        "user_id", "circle", "wanted", "explode(sequence(1, int(sqrt(least(wanted, length))))) AS page"
     )
-    offered = lookup(pages, ranked.selectExpr("*", "int(sqrt(rank)) AS page"), ["owned_id", "page"])
+    offered = lookup(pages, ranked.selectExpr("*", "int(sqrt(rank)) AS page"), ["circle", "page"])
     return offered.where("rank <= wanted").select(*_USER_AND_PLANT, "score")
 
 

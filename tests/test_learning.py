@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -32,10 +34,14 @@ def test_suggestions_equal_scoring_every_plant_for_every_user(spark):
     sizes = [30, 27, 20, *rng.choices([1, 2, 3, 6], k=40)]
     pairs = [(user, plant) for user, size in enumerate(sizes) for plant in rng.sample(range(30), size)]
     gardens, owners = gardens_of(pairs), gardens_of(pair[::-1] for pair in pairs)
+    table = spark.createDataFrame(pairs, "user_id long, plant_id long")
+    joined = recommend.circles_of(table).collect()
+    circles, members = gardens_of(joined), gardens_of(pair[::-1] for pair in joined)
+    assert all(circles[user] <= garden for user, garden in gardens.items())
 
     def score(user, plant):
-        shared = {own: len(owners[own] & owners[plant]) for own in gardens[user]}
-        rules = [count / (len(owners[own]) + recommend.SHRINKAGE) for own, count in shared.items() if count >= 2]
+        shared = {circle: len(members[circle] & owners[plant]) for circle in circles[user]}
+        rules = [count / (len(members[circle]) + recommend.SHRINKAGE) for circle, count in shared.items() if count >= 2]
         return max([len(owners[plant]) / len(gardens), *rules])
 
     expected = [
@@ -43,11 +49,19 @@ def test_suggestions_equal_scoring_every_plant_for_every_user(spark):
         for user, garden in gardens.items()
         for place, plant in enumerate(sorted(owners.keys() - garden, key=lambda p: (-score(user, p), p))[:5], 1)
     ]
-    table = spark.createDataFrame(pairs, "user_id long, plant_id long")
     with settings(spark, AS_IF_LARGE):
         assert rows_of(recommend.suggest(table, recommend.learn_rules(table))) == in_order(expected)
 
 
+def test_two_overlapping_giant_gardens_cost_in_proportion_to_their_size(spark):
+    def intermediate_rows(plants):
+        owned = spark.range(2 * plants).selectExpr("id % 2 AS user_id", "id DIV 2 AS plant_id")
+        rules = recommend.learn_rules(owned)
+        return rules.count() + recommend._offers(owned, rules, recommend.SUGGESTIONS).count()
+
+    assert intermediate_rows(2000) == pytest.approx(2 * intermediate_rows(1000), rel=0.15)
+
+
 def test_suggestions_beat_the_most_owned_plants(spark, large_dump, caplog):
     pairs = "SELECT DISTINCT user_id, plant_id FROM user_plants WHERE user_id + plant_id IS NOT NULL AND created_at"
     earlier, later = (connect(large_dump).sql(f"{pairs} {test} '2024-05-01'").fetchall() for test in ("<", ">="))
@@ -149,3 +163,11 @@ def test_every_plant_gets_a_learned_category_from_its_plain_text(spark, tmp_path
 def test_with_no_or_one_category_to_learn_from(spark, tmp_path, categories, expected):
     dump = write_dump(tmp_path, plants=[{"id": 1, "plant_category_id": 3}], plant_categories=categories)
     assert queries.suggest_plant_category(spark, dump).first()[3:] == expected
+
+
+def test_one_rare_word_among_very_many_still_decides(spark, tmp_path):
+    common = " ".join(map("".join, islice(product(ascii_lowercase, repeat=4), 70_000)))
+    described = [(1, 7, common), (2, 7, common), (3, 8, common), (4, 8, f"{common} rarest"), (6, None, "rarest")]
+    plants = [{"id": n, "plant_category_id": category, "description": text} for n, category, text in described]
+    dump = write_dump(tmp_path, plants=plants, plant_categories=[{"id": 7}, {"id": 8}])
+    assert queries.suggest_plant_category(spark, dump).where("plant_id = 6").first().suggested_category_id == 8
