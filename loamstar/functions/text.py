@@ -35,17 +35,18 @@ def _decoder(passes: int, strip: bool, placeholder: str | None) -> Callable[[Col
 
     # A nested function is shipped by value, so executors don't need this package installed.
     def decode(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return texts
+        distinct = texts.dictionary_encode()
+        texts = distinct.dictionary
         for _ in range(passes):
             if placeholder is not None:
                 texts = pc.if_else(pc.equal(texts, ""), placeholder, texts)
             if strip:
                 texts = pc.replace_substring_regex(texts, TAG, "")
-            values = texts.to_pylist()
-            texts = pa.array(
-                [value and html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", value)) for value in values],
-                texts.type,
-            )
-        return texts
+            decoded = [html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", value)) for value in texts.to_pylist()]
+            texts = pa.array(decoded, texts.type)
+        return texts.take(distinct.indices)
 
     udf = F.arrow_udf(decode, StringType())
     return lambda text: udf(F.when(F.contains(text, F.lit("&")), text))
