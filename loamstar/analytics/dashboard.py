@@ -1,33 +1,34 @@
 """Small tables for dashboards, so that a chart never has to scan the warehouse."""
 
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from loamstar.functions.columns import columns_of_type, map_columns
+from loamstar.functions.times import as_utc_clock_time, clock_time
 from loamstar.operators.joins import union_all
 from loamstar.operators.profile import count_distinct_ids
 from loamstar.operators.versions import newest_versions
 from loamstar.plans.facts import CATALOGUE_KEYS
-from loamstar.schemas import AUDIT_COLUMNS
-from loamstar.sources.scratch import materialize
+from loamstar.schemas import AUDIT_COLUMNS, FACT_MEASURES
 
-CHART_BARS = 24
-OTHER = "(other)"
 UNKNOWN = "(unknown)"
 
-_UTC_MONTH = "left(string(date_from_unix_date(int(floor(unix_seconds(created_at) / 86400)))), 7)"
+_MONTH = "left(string(created_at), 7)"
 
 # Per warehouse table, its charts, each with the label that it counts the table's ids by.
 CHARTS = {
-    "dim_users": {"signups_by_month": _UTC_MONTH, "users_by_status": "if(is_active = 1, 'active', 'inactive')"},
-    "dim_my_plants": {"additions_by_month": _UTC_MONTH, "most_owned_plants": "plant_name"},
+    "dim_users": {"signups_by_month": _MONTH, "users_by_status": "if(is_active = 1, 'active', 'inactive')"},
+    "dim_my_plants": {"additions_by_month": _MONTH, "most_owned_plants": "plant_name"},
     "dim_planting_histories": {
-        "plantings_by_month": _UTC_MONTH,
+        "plantings_by_month": _MONTH,
         "plantings_by_category": "plant_category",
         "most_planted_plants": "plant_name",
     },
-    "dim_watering_histories": {"waterings_by_month": _UTC_MONTH, "most_watered_plants": "plant_name"},
+    "dim_watering_histories": {"waterings_by_month": _MONTH, "most_watered_plants": "plant_name"},
     "dim_customize_watering_reminders": {"alarms_by_period": "type"},
     "dim_plants": {
         "plants_by_category": "plant_category",
@@ -37,14 +38,10 @@ CHARTS = {
         "plants_by_climate": "climate_condition",
     },
     "dim_watering_reminders": {"schedules_by_period": "each"},
-    "dim_plant_faqs": {"questions_by_month": _UTC_MONTH},
+    "dim_plant_faqs": {"questions_by_month": _MONTH},
     "dim_plant_instructions": {"steps_by_stage": "name_instruction_categories"},
     "dim_plant_characteristics": {"leaf_colours": "leaf_color"},
 }
-MEASURES = {
-    "fact_user_activities": ("watering_count", "planting_count", "user_plant_count"),
-    "fact_plants_data": ("total_plants",),
-}
 
 # The dimensions that can hold an id several times, with the columns needed to chart its newest version.
 _VERSIONED = {
@@ -53,8 +50,11 @@ _VERSIONED = {
 }
 
 
-def _chart_counts(name: str, dimension: DataFrame) -> DataFrame:
+def _chart_counts(name: str, dimension: DataFrame, filled_at: datetime) -> DataFrame:
     """Count a dimension for all its charts in one scan. An id counts once, as its newest version."""
+    instants, audit = columns_of_type(dimension, TimestampType), set(AUDIT_COLUMNS) & set(dimension.columns)
+    dimension = map_columns(dimension, instants, lambda time: as_utc_clock_time(F.col(time)))
+    dimension = map_columns(dimension, audit, lambda time: F.nullif(time, clock_time(filled_at)))
     if name in _VERSIONED:
         dimension = newest_versions(dimension.select(_VERSIONED[name]), key=dimension.columns[0])
     labels = ", ".join(f"'{chart}', nvl({label}, '{UNKNOWN}')" for chart, label in CHARTS[name].items())
@@ -62,29 +62,21 @@ def _chart_counts(name: str, dimension: DataFrame) -> DataFrame:
     return bars.groupBy("chart", "label").agg(F.count("*").alias("value"))
 
 
-def dashboard_extracts(read: Callable[[str], DataFrame], bars: int = CHART_BARS) -> DataFrame:
-    """Every chart's ``label``s and ``value``s, from the warehouse tables that ``read`` gives.
+def dashboard_extracts(read: Callable[[str], DataFrame], filled_at: datetime) -> DataFrame:
+    """All ``label``s and ``value``s of every chart, from the warehouse tables that ``read`` gives.
 
-    Monthly charts are whole. The others keep their ``bars`` greatest values and sum the rest as
-    ``OTHER``. The chart "totals" states the facts' table-wide measures once.
+    ``filled_at`` is the run time of the refresh, which it put in place of missing times. Those count as
+    unknown here: they make no month, and an undated version is the oldest. The chart "totals" states
+    the facts' table-wide measures, for which one row of each is read.
     """
-    counts = materialize(union_all(_chart_counts(name, read(name)) for name in CHARTS))
-    monthly = F.col("chart").endswith("_by_month")
-    place = F.row_number().over(Window.partitionBy("chart").orderBy(F.desc("value"), "label"))
-    shown = counts.where(~monthly).withColumn("place", place).where(F.col("place") <= bars).drop("place")
-    rest = (
-        union_all([counts.where(~monthly), shown.withColumn("value", -F.col("value"))])
-        .groupBy("chart")
-        .agg(F.lit(OTHER).alias("label"), F.sum("value").alias("value"))
-        .where("value > 0")
-    )
     totals = [
         read(fact)
+        .limit(1)
         .selectExpr("'totals' AS chart", *[f"nvl(max({name}), 0) AS {name}" for name in measures])
         .unpivot("chart", list(measures), "label", "value")
-        for fact, measures in MEASURES.items()
+        for fact, measures in FACT_MEASURES.items()
     ]
-    return union_all([counts.where(monthly), shown, rest, *totals])
+    return union_all([*(_chart_counts(name, read(name), filled_at) for name in CHARTS), *totals])
 
 
 def dashboard_totals(read: Callable[[str], DataFrame]) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loamstar.analytics import catalogue, dashboard, engagement, popularity, sketches, watering
 from loamstar.operators.cleanse import empty_text_to_null
+from loamstar.operators.versions import newest_versions
+from loamstar.plans import dimensions
 from loamstar.plans.inputs import ModelInputs
-from loamstar.plans.stars import plan_models
-from loamstar.schemas import DEFAULT_RUN_TIME
-from loamstar.session import in_parallel
+from loamstar.schemas import DEFAULT_RUN_TIME, FACT_MEASURES
 from loamstar.sources.folders import publish, read_source, read_sources
-from loamstar.sources.scratch import scratch_folder
-from loamstar.sources.warehouse import FolderWarehouse, conform_schema
+from loamstar.sources.scratch import materialize
 
 
 def catalog_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,8 +143,17 @@ def dashboard_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_extracts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build a warehouse from the dump, and publish the figures of every dashboard chart from it."""
-    warehouse = FolderWarehouse(spark, scratch_folder(spark, "warehouse"))
-    models = plan_models(spark, ModelInputs.from_dump(spark, source_dir))
-    in_parallel(spark, lambda name: warehouse.replace(name, conform_schema(empty_text_to_null(models[name]()))), models)
-    return publish(dashboard.dashboard_extracts(warehouse.read), "dashboard_extracts", output_dir)
+    """Publish the figures of every dashboard chart. The dimensions are built as needed, and no fact is."""
+    totals = materialize(dashboard_totals(spark, source_dir))
+
+    def current(name: str) -> DataFrame:
+        """Versions that tie in time are decided by columns that their dimension leaves out."""
+        table = read_source(spark, source_dir, name)
+        return newest_versions(table) if name == "user_plants" else table
+
+    def model(name: str) -> DataFrame:
+        if name in FACT_MEASURES:
+            return totals
+        return empty_text_to_null(getattr(dimensions, name)(ModelInputs(current, DEFAULT_RUN_TIME)))
+
+    return publish(dashboard.dashboard_extracts(model, DEFAULT_RUN_TIME), "dashboard_extracts", output_dir)

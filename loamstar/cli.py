@@ -15,17 +15,19 @@ from loamstar.incremental.catalogue_fact import CatalogueFact
 from loamstar.incremental.rollups import DailyWaterings
 from loamstar.incremental.upsert import CurrentTable
 from loamstar.jobs.extract import extract, snapshot
-from loamstar.jobs.load import load_folder
+from loamstar.jobs.load import load_folder, publish_tables
 from loamstar.jobs.refresh import RETRY_DELAY, Layers, append_refresh, refresh
 from loamstar.jobs.transform import transform
 from loamstar.operators.versions import change_feed
 from loamstar.plans.inputs import ModelInputs
 from loamstar.quality.keys import check_fact_keys
+from loamstar.quality.reconcile import reconcile
 from loamstar.session import build_session, size_shuffles
 from loamstar.sources import files
 from loamstar.sources.contents import read_all
-from loamstar.sources.folders import CsvFolder, ParquetFolder, Source, open_folder, publish, read_source
+from loamstar.sources.folders import CsvFolder, MixedFolder, ParquetFolder, Source, publish, read_source
 from loamstar.sources.jdbc import Database
+from loamstar.sources.stored import StoredTable
 from loamstar.sources.warehouse import ConnectorWarehouse, FolderWarehouse, Warehouse
 from loamstar.streaming import feeds, runner
 
@@ -75,7 +77,7 @@ def _login(role: str) -> dict[str, str]:
 def _source(spark: SparkSession, args: Arguments) -> Source:
     if args.source.startswith("jdbc:"):
         return Database(spark, args.source, _login("SOURCE"), args.connections)
-    return open_folder(spark, args.source)
+    return MixedFolder(spark, args.source)
 
 
 def _layers(spark: SparkSession, args: Arguments) -> Layers:
@@ -111,13 +113,18 @@ def _extract(spark: SparkSession, args: Arguments) -> Sequence:
 def _transform(spark: SparkSession, args: Arguments) -> Sequence:
     """Build the dimensions and facts from a staged layer."""
     output = FORMATS[args.format](spark, args.output)
-    return transform(open_folder(spark, args.input), output, args.run_time, credentials=args.credentials)
+    return transform(MixedFolder(spark, args.input), output, args.run_time, credentials=args.credentials)
 
 
 def _load(spark: SparkSession, args: Arguments) -> Sequence:
     """Load a folder's tables into the warehouse."""
     append_at = args.run_time if args.append else None
-    return load_folder(open_folder(spark, args.input), _warehouse(spark, args), args.tables, append_at)
+    return load_folder(MixedFolder(spark, args.input), _warehouse(spark, args), args.tables, append_at)
+
+
+def _publish(spark: SparkSession, args: Arguments) -> Sequence:
+    """Replace warehouse tables with the source's own, uncleaned."""
+    return publish_tables(_source(spark, args), _warehouse(spark, args), args.tables)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> Sequence:
@@ -145,35 +152,42 @@ def _check(spark: SparkSession, args: Arguments) -> Sequence:
     return check_fact_keys(_warehouse(spark, args).read)
 
 
+def _reconcile(spark: SparkSession, args: Arguments) -> Sequence:
+    """List the rows that each warehouse table lacks, or should no longer hold, given the source as it is now."""
+    places = _source(spark, args), _warehouse(spark, args), FORMATS[args.format](spark, args.output)
+    return reconcile(*places, args.refreshed_at, args.credentials)
+
+
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Publish the figures of every dashboard chart from the warehouse."""
-    publish(dashboard_extracts(_warehouse(spark, args).read), "dashboard_extracts", args.output)
+    publish(dashboard_extracts(_warehouse(spark, args).read, args.refreshed_at), "dashboard_extracts", args.output)
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> Sequence:
-    """List the folders of a folder warehouse that no table uses any more, for housekeeping to delete."""
-    warehouse = FolderWarehouse(spark, args.warehouse)
-    return [folder for name in warehouse.names() for folder in warehouse.table(name).superseded_folders()]
+    """List what no table of a folder warehouse or of a feed's state uses any more, for housekeeping to delete."""
+    warehouse, single = FolderWarehouse(spark, args.warehouse), StoredTable(spark, args.warehouse)
+    tables = [single] if single.exists() else map(warehouse.table, warehouse.names())
+    return [folder for table in tables for folder in table.superseded_folders()]
 
 
 def _merge_plants(spark: SparkSession, args: Arguments) -> None:
     """Merge a delivery of user_plants into the table of current owned plants."""
-    CurrentTable(spark, args.state).apply(open_folder(spark, args.input).read("user_plants"))
+    CurrentTable(spark, args.state).apply(MixedFolder(spark, args.input).read("user_plants"))
 
 
 def _backfill_waterings(spark: SparkSession, args: Arguments) -> None:
     """Bring the daily watering counts up to date with a delivery of watering_histories."""
-    DailyWaterings(spark, args.state).apply(open_folder(spark, args.input).read("watering_histories"), args.number)
+    DailyWaterings(spark, args.state).apply(MixedFolder(spark, args.input).read("watering_histories"), args.number)
 
 
 def _grow_catalogue(spark: SparkSession, args: Arguments) -> None:
     """Add a delivery of plants and their children to the stored catalogue fact."""
-    CatalogueFact(spark, args.state).apply(read_all(open_folder(spark, args.input)), args.number)
+    CatalogueFact(spark, args.state).apply(read_all(MixedFolder(spark, args.input)), args.number)
 
 
 def _changes(spark: SparkSession, args: Arguments) -> None:
     """Publish what was inserted, updated or deleted in user_plants since an earlier snapshot."""
-    old, new = (open_folder(spark, path).read("user_plants") for path in (args.earlier, args.input))
+    old, new = (MixedFolder(spark, path).read("user_plants") for path in (args.earlier, args.input))
     publish(change_feed(old, new), "user_plants_changes", args.output)
 
 
@@ -228,6 +242,11 @@ def _options() -> dict[str, dict]:
             "default": datetime.now(timezone.utc).replace(tzinfo=None),
             "help": "the moment that counts as now and fills missing times (default: the UTC clock)",
         },
+        "--refreshed-at": {
+            "type": datetime.fromisoformat,
+            "required": True,
+            "help": "the --run-time of the refresh that loaded the warehouse, which stands there for missing times",
+        },
         "--journal": {"help": "a folder for this refresh's progress; give the same one again to resume"},
         "--retry-delay": {"type": _seconds, "default": RETRY_DELAY, "help": "seconds before a retry (default: 60)"},
         "--state": {"required": True, "help": "the folder of the tables that are kept up to date"},
@@ -246,8 +265,10 @@ COMMANDS = {
     "extract": (_extract, f"{_SOURCE} --layers --format --run-time"),
     "transform": (_transform, "--input --output --format --run-time --no-credentials"),
     "load": (_load, f"--input --tables {_WAREHOUSE} --append --run-time"),
+    "publish": (_publish, f"{_SOURCE} {_WAREHOUSE}"),
     "check": (_check, _WAREHOUSE),
-    "dashboard": (_dashboard, f"{_WAREHOUSE} --output"),
+    "reconcile": (_reconcile, f"--source --connections {_WAREHOUSE} --output --format --refreshed-at --no-credentials"),
+    "dashboard": (_dashboard, f"{_WAREHOUSE} --output --refreshed-at"),
     "superseded": (_superseded, "--warehouse"),
     "merge-plants": (_merge_plants, "--input --state"),
     "backfill-waterings": (_backfill_waterings, "--input --state --number"),

@@ -40,6 +40,11 @@ def as_utc_instant(time: Column) -> Column:
     return F.timestamp_micros(_microseconds_between(clock_time(_EPOCH), time))
 
 
+def as_utc_clock_time(instant: Column) -> Column:
+    """What a UTC clock shows at ``instant``."""
+    return clock_time(_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+
+
 def month_start(time: Column | str) -> Column:
     """The first day of the month of a time or date."""
     return F.trunc(F.to_date(time), "month")

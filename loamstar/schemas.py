@@ -92,6 +92,12 @@ PARENT_TABLES = {
     "my_plant_id": "user_plants",
 }
 
+# Each fact's table-wide measures, which are the same on all of its rows.
+FACT_MEASURES = {
+    "fact_user_activities": ("watering_count", "planting_count", "user_plant_count"),
+    "fact_plants_data": ("total_plants",),
+}
+
 
 class FactKey(NamedTuple):
     """A key column of a fact, and the dimension that holds a column of the same name."""

@@ -38,8 +38,8 @@ _FIELD_WIDTH = r"""CASE
 END"""
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Overwrite a folder of CSV files, and note their schema in it.
+def write_csv(table: DataFrame, path: str, note_schema: bool = True) -> None:
+    """Overwrite a folder of CSV files, and by default note their schema in it.
 
     NaN is written as missing, nested values as JSON text and bytes as hexadecimal text.
     """
@@ -47,7 +47,8 @@ def write_csv(table: DataFrame, path: str) -> None:
     table = map_columns(table, columns_of_type(table, ArrayType, MapType, StructType), F.to_json)
     table = map_columns(table, columns_of_type(table, BinaryType), F.hex)
     table.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
-    files.write_note(table.sparkSession, f"{path}/{_SCHEMA_NOTE}", table.schema.jsonValue())
+    if note_schema:
+        files.write_note(table.sparkSession, f"{path}/{_SCHEMA_NOTE}", table.schema.jsonValue())
 
 
 def noted_schema(spark: SparkSession, path: str) -> StructType | None:

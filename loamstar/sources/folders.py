@@ -7,14 +7,16 @@ from abc import ABC, abstractmethod
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from loamstar.schemas import SOURCE_SCHEMAS
+from loamstar.schemas import AUDIT_COLUMNS, SOURCE_SCHEMAS
 from loamstar.sources import csv, files
 from loamstar.sources.scratch import scratch_folder
 
 STAGED_PREFIX = "dim_"
 
+_EXTENSIONS = (".csv", ".parquet")
+
 
 class Source(Protocol):
     """Anything that holds named tables: a folder or a database."""
@@ -46,6 +48,14 @@ class TableFolder(ABC):
     def location(self, name: str) -> str:
         return files.table_path(self.path, name) + self.extension
 
+    def _target(self, name: str) -> str:
+        """Where to write a table. A copy in another format would go stale and could be read in its place."""
+        for extension in _EXTENSIONS:
+            other = files.table_path(self.path, name) + extension
+            if extension != self.extension and files.exists(self.spark, other):
+                raise ValueError(f"{other} exists, and a table cannot have two formats")
+        return self.location(name)
+
     @abstractmethod
     def read(self, name: str) -> DataFrame:
         """Read one table with its schema."""
@@ -68,7 +78,7 @@ class ParquetFolder(TableFolder):
         return reader.parquet(self.location(name))
 
     def write(self, name: str, table: DataFrame) -> None:
-        table.write.mode("overwrite").parquet(self.location(name))
+        table.write.mode("overwrite").parquet(self._target(name))
         self._written[name] = table.schema
 
 
@@ -94,18 +104,55 @@ class CsvFolder(TableFolder):
         return csv.read_csv_as_text(self.spark, self.location(name))
 
     def write(self, name: str, table: DataFrame) -> None:
-        csv.write_csv(table, self.location(name))
+        csv.write_csv(table, self._target(name))
+
 
+class MixedFolder:
+    """An existing folder to read, in which each table has its own format."""
 
-def open_folder(spark: SparkSession, path: str) -> TableFolder:
-    """An existing folder of tables: its CSV tables if it has any, else its Parquet tables."""
-    folder = CsvFolder(spark, path)
-    return folder if folder.names() else ParquetFolder(spark, path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def names(self) -> list[str]:
+        return sorted(self._formats())
+
+    def format_of(self, name: str) -> TableFolder:
+        formats = self._formats()
+        if name not in formats:
+            raise LookupError(f"{self.path} has no table {name}")
+        return formats[name]
+
+    def read(self, name: str) -> DataFrame:
+        return self.format_of(name).read(name)
+
+    def _formats(self) -> dict[str, TableFolder]:
+        folders = CsvFolder(self.spark, self.path), ParquetFolder(self.spark, self.path)
+        in_csv, in_parquet = (dict.fromkeys(folder.names(), folder) for folder in folders)
+        if both := in_csv.keys() & in_parquet.keys():
+            raise ValueError(f"{self.path} has two formats of {', '.join(sorted(both))}")
+        return in_csv | in_parquet
+
+
+def read_leniently(source: Source, name: str) -> DataFrame:
+    """A table whose audit times stay text if it comes as CSV, so that a bad one fails nothing."""
+    if isinstance(source, MixedFolder):
+        source = source.format_of(name)
+    if not isinstance(source, CsvFolder):
+        return source.read(name)
+    schema = source.schema(name)
+    lenient = [
+        StructField(field.name, StringType())
+        if field.name in AUDIT_COLUMNS and field.dataType != TimestampType()
+        else field
+        for field in schema
+    ]
+    return csv.read_csv(source.spark, source.location(name), StructType(lenient), csv.holds_text(schema))
 
 
 def require_apart(*places: Source) -> None:
     """Refuse to use one folder in two roles, where a job would overwrite tables that it still needs."""
-    folders = [place for place in places if isinstance(place, TableFolder)]
+    folders = [place for place in places if isinstance(place, (TableFolder, MixedFolder))]
     if len({files.qualified(folder.spark, folder.path) for folder in folders}) < len(folders):
         raise ValueError(f"these must be different folders: {', '.join(folder.path for folder in folders)}")
 

@@ -1,5 +1,6 @@
 """How the jobs behave around failures, repeats and missing input, also from the command line."""
 
+import shutil
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest.mock import Mock
@@ -17,8 +18,9 @@ from loamstar.jobs.transform import transform
 from loamstar.plans.stars import MissingInput
 from loamstar.quality.keys import DanglingKeys, check_fact_keys
 from loamstar.quality.quarantine import ACCEPTED, QUARANTINED, quarantine_waterings
+from loamstar.quality.reconcile import reconcile_table
 from loamstar.schemas import CREDENTIAL_COLUMNS
-from loamstar.sources.folders import CsvFolder, ParquetFolder, read_sources
+from loamstar.sources.folders import CsvFolder, MixedFolder, ParquetFolder, read_sources
 from loamstar.sources.stored import StoredTable
 from loamstar.sources.warehouse import FolderWarehouse
 from tests.dumps import awkward_tables, write_dump
@@ -90,14 +92,16 @@ def test_loading_one_table_again_supersedes_only_its_old_version(warehouse, refr
 
 def test_every_chart_adds_up_to_its_dimension(warehouse, refreshed):
     charts = {}
-    for chart, label, value in dashboard.dashboard_extracts(warehouse.read, bars=2).collect():
+    run("dashboard", "--warehouse", warehouse.path, "--output", refreshed / "charts", "--refreshed-at", RUN_TIME)
+    for chart, label, value in warehouse.spark.read.parquet(f"{refreshed}/charts/dashboard_extracts.parquet").collect():
         charts.setdefault(chart, {})[label] = value
     for name, own in dashboard.CHARTS.items():
         ids = {row[0] for row in warehouse.read(name).collect()}
         assert {sum(charts[chart].values()) for chart in own} == {len(ids)}
-    assert len(charts["most_planted_plants"]) == 3 and dashboard.OTHER in charts["most_planted_plants"]
+    planted = {row.plant_name or dashboard.UNKNOWN for row in warehouse.read("dim_planting_histories").collect()}
+    assert charts["most_planted_plants"].keys() == planted
     monthly = connect(refreshed / "dump").sql(
-        "SELECT coalesce(strftime(created_at, '%Y-%m'), '2031-02'), count(DISTINCT id) "
+        "SELECT coalesce(strftime(created_at, '%Y-%m'), '(unknown)'), count(DISTINCT id) "
         "FROM watering_histories GROUP BY ALL"
     )
     assert charts["waterings_by_month"] == dict(monthly.fetchall())
@@ -233,7 +237,8 @@ def test_the_incremental_commands_store_their_tables(spark, tmp_path):
     }
     for table, command in commands.items():
         run(*command, "--input", dump, "--state", tmp_path / table.split("/")[0])
-        assert StoredTable(spark, str(tmp_path / table)).read().count() == 1
+        stored = StoredTable(spark, str(tmp_path / table))
+        assert (stored.read() if stored.exists() else spark.read.parquet(stored.path)).count() == 1
 
 
 def test_queries_are_listed_and_run_at_the_given_time(spark, tmp_path, capsys):
@@ -242,3 +247,68 @@ def test_queries_are_listed_and_run_at_the_given_time(spark, tmp_path, capsys):
     dump = write_dump(tmp_path / "dump", watering_histories=[{"id": 1, "user_id": 1, "created_at": RUN_TIME}])
     run("query", "watering_streaks", "--input", dump, "--output", tmp_path, "--run-time", RUN_TIME + timedelta(1))
     assert ParquetFolder(spark, str(tmp_path)).read("watering_streaks").first().current_days == 1
+
+
+def test_a_mixed_folder_gives_all_its_tables_but_none_in_two_formats(spark, tmp_path):
+    ParquetFolder(spark, str(tmp_path / "dump")).write("visits", spark.range(2))
+    (tmp_path / "dump" / "notes.csv").write_text("id\n1\n")
+    run("extract", "--source", tmp_path / "dump", "--layers", tmp_path)
+    assert MixedFolder(spark, str(tmp_path / "staged")).names() == ["dim_notes", "dim_visits"]
+    with pytest.raises(ValueError, match="two formats"):
+        ParquetFolder(spark, str(tmp_path / "raw")).write("notes", spark.range(1))
+    (tmp_path / "dump" / "visits.csv").write_text("id\n1\n")
+    with pytest.raises(ValueError, match="two formats of visits"):
+        run("extract", "--source", tmp_path / "dump", "--layers", tmp_path)
+
+
+def test_a_refresh_does_not_build_from_what_an_earlier_one_staged(refreshed, tmp_path, caplog):
+    shutil.copytree(refreshed / "staged", tmp_path / "staged")
+    (tmp_path / "dump").mkdir()
+    (tmp_path / "dump" / "notes.csv").write_text("id\n1\n")
+    places = "--source", tmp_path / "dump", "--layers", tmp_path, "--warehouse", tmp_path / "warehouse"
+    with pytest.raises(RefreshFailed, match="failed in transform"):
+        run("refresh", *places, "--retry-delay", 0)
+    assert "the models need table users" in caplog.text
+
+
+def test_bad_audit_times_in_a_csv_source_become_the_run_time(spark, tmp_path):
+    # The times are damaged on purpose.
+    lines = "id,plant_id,user_id,created_at,updated_at", "1,2,3,0000-00-00 00:00:00,2024-05-01 06:30", "2,,4,junk,"
+    (tmp_path / "watering_histories.csv").write_text("\n".join(lines))
+    run("extract", "--source", tmp_path, "--layers", tmp_path / "layers", "--run-time", RUN_TIME)
+    staged = Layers.under(spark, str(tmp_path / "layers")).staged.read("dim_watering_histories")
+    assert rows_of(staged) == [(1, 2, 3, RUN_TIME, datetime(2024, 5, 1, 6, 30)), (2, 0, 4, RUN_TIME, RUN_TIME)]
+
+
+def test_an_append_follows_a_replacing_load_with_equal_clock_times(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("id,size,created_at\n1,2.0,2031-02-03 04:05\n")
+    for options in ([], ["--append"]):
+        run("load", "--input", tmp_path, "--warehouse", tmp_path / "warehouse", *options)
+    notes = FolderWarehouse(spark, str(tmp_path / "warehouse")).read("notes")
+    assert rows_of(notes.select("size", F.unix_seconds("created_at"))) == [(2.0, RUN_SECONDS)] * 2
+
+
+def test_the_appending_refresh_follows_a_replacing_one(spark, refreshed, warehouse, tmp_path):
+    shutil.copytree(warehouse.path, tmp_path / "warehouse")
+    places = "--source", refreshed / "dump", "--layers", tmp_path, "--warehouse", tmp_path / "warehouse"
+    run("append-refresh", *places, "--run-time", RUN_TIME)
+    before, after = (
+        rows_of(own.read("dim_watering_histories").select("watering_history_id", F.unix_micros("created_at")))
+        for own in (warehouse, FolderWarehouse(spark, str(tmp_path / "warehouse")))
+    )
+    assert sorted(after) == sorted(before * 2)
+
+
+def test_a_fresh_warehouse_reconciles_with_its_source(refreshed, tmp_path, capsys):
+    places = "--source", refreshed / "dump", "--warehouse", refreshed / "warehouse", "--output", tmp_path
+    run("reconcile", *places, "--refreshed-at", RUN_TIME, "--no-credentials")
+    assert capsys.readouterr().out.count("missing_rows=0, surplus_rows=0, stale_measures=0") == 13
+
+
+def test_reconciliation_counts_copies_and_judges_measures_apart(spark, tmp_path):
+    listings, columns = ParquetFolder(spark, str(tmp_path)), "plant_id long, note string, total_plants long"
+    expected = spark.createDataFrame([(1, "a", 2)] * 3 + [(None, "", 2)], columns)
+    stored = spark.createDataFrame([(1, "a", 1), (None, None, 1), (1, "A", 1)], columns)
+    assert reconcile_table("fact_plants_data", expected, stored, listings)[1:] == (4, 3, 2, 1, 1)
+    assert rows_of(listings.read("fact_plants_data_differences")) == [(1, "A", 0, 1, 0, 1), (1, "a", 3, 1, 2, 0)]
+    assert reconcile_table("fact_plants_data", expected.limit(0), stored.limit(0), listings)[1:] == (0, 0, 0, 0, 0)

@@ -1,6 +1,7 @@
 """CSV, folders of tables, the database reader and scratch folders. All stored values are made up."""
 
 import csv
+import sqlite3
 import uuid
 from datetime import datetime
 from pathlib import Path
@@ -119,6 +120,57 @@ def test_a_connector_warehouse_survives_bad_input(spark, database_url):
     assert rows_of(warehouse.read("numbers")) == [(0,), (0,), (1,), (1,)]
 
 
+@pytest.mark.parametrize("inserts, message", [(1, "made-up outage"), (2, "instead of 3")])
+def test_an_upload_that_fails_or_doubles_rows_leaves_the_table(spark, database_url, monkeypatch, inserts, message):
+    warehouse, insert = ConnectorWarehouse(spark, "jdbc", {"url": database_url}), Database._insert
+    warehouse.replace("numbers", spark.range(2))
+
+    def unreliable(*args):
+        for _ in range(inserts):
+            insert(*args)
+        if inserts == 1:
+            raise ConnectionError(message)
+
+    monkeypatch.setattr(Database, "_insert", unreliable)
+    for load in (warehouse.replace, warehouse.append):
+        with pytest.raises(Exception, match=message):
+            load("numbers", spark.range(3))
+    assert rows_of(warehouse.read("numbers")) == [(0,), (1,)]
+    assert Database(spark, database_url).names() == ["numbers"]
+
+
+@pytest.mark.parametrize(
+    "product, schema, buckets, swap",
+    [
+        ("mysql", "DATABASE()", "`id` DIV 3", ["RENAME TABLE t TO s_old, s TO t", "DROP TABLE s_old"]),
+        ("postgresql", "current_schema()", '"id" / 3', ["DROP TABLE t", "ALTER TABLE s RENAME TO t"]),
+    ],
+)
+def test_the_statements_for_database_servers(spark, product, schema, buckets, swap):
+    # SQLite stands in for the server: it reads both kinds of quotes and divides whole numbers as they do.
+    stand_in, asked = sqlite3.connect(":memory:"), []
+    stand_in.execute("""CREATE TABLE [My `"Table] (id)""")
+    stand_in.executemany("""INSERT INTO [My `"Table] VALUES (?)""", zip([None, *range(-1000, 2000)]))
+
+    def ask(query):
+        asked.append(query)
+        return [('My `"Table',)] if len(asked) == 1 else stand_in.execute(query.replace(" DIV ", " / ")).fetchall()
+
+    session = Mock(**{"read.jdbc.return_value": spark.range(0)})
+    database = Database(session, f"jdbc:{product}://db.example/app", connections=4, task_rows=10)
+    database._ask = ask
+    database.read('my `"table')
+    assert asked[0].endswith(f"table_type = 'BASE TABLE' AND table_schema = {schema}")
+    assert asked[-1].endswith(f"BETWEEN -1000 AND 1999 GROUP BY {buckets}")
+    (_, table), options = session.read.jdbc.call_args
+    shares = [ask(f"SELECT count(*) FROM {table} WHERE {condition}")[0][0] for condition in options["predicates"]]
+    assert sum(shares) == 3001 and shares == pytest.approx([750] * 4, abs=10)
+    assert ("useCursorFetch" in options["properties"]) == (product == "mysql")
+    database._ask = lambda query: [("T",)]
+    assert database._placing("s", "t", None) == swap
+    stand_in.close()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
