@@ -135,4 +135,5 @@ def build_derivatives(records: DataFrame, carry: Sequence[str] = ()) -> DataFram
     record = build_record({name: F.col(column) for name, column in fields.items()}, F.col("block"))
     results = ["warc_type", "record_id", *source, "block_digest", *checks, "record"]
     kept = [F.col(f"carried.carried{n}").alias(name) for n, name in enumerate(carry) if name.lower() not in results]
-    return derived.withColumn("block_digest", digest(F.col("block"))).withColumn("record", record).select(*kept, *results)
+    digested = derived.withColumn("block_digest", digest(F.col("block")))
+    return digested.withColumn("record", record).select(*kept, *results)

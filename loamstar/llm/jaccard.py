@@ -8,7 +8,6 @@ are expanded into members and verified on their whole sets. No pair is lost to c
 Shingles are compared by 64-bit hashes, and whole sets by a 128-bit digest.
 """
 
-from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 

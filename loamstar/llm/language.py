@@ -35,7 +35,8 @@ class LanguageModel(NamedTuple):
     weights: Weights
 
 
-def _has_letter() -> Column:
+def has_letter() -> Column:
+    """Whether the text holds a letter of any script."""
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
@@ -47,7 +48,7 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 
 def _sample(labelled: DataFrame, size: int) -> pa.Table:
     """At most ``size`` distinct excerpts, about as many of each language, chosen by a hash of their texts."""
-    usable = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull() & _has_letter())
+    usable = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull() & has_letter())
     counts = materialize(usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
     draw = F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE))
     start = 1 + draw % F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))
@@ -127,4 +128,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return [names.take(ranked.argmax(axis=1)), ranked.max(axis=1), lists]
 
     schema = "lang_pred string, score double, lang_scores array<double>"
-    return with_computed(docs, [F.when(_has_letter(), text_bytes())], pool_labels, schema)
+    return with_computed(docs, [F.when(has_letter(), text_bytes())], pool_labels, schema)

@@ -30,7 +30,7 @@ _FOUND = "query_id long, vec_id long, leaf int, score double"
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` in double precision, once per id. Of different vectors under one id the greatest counts.
+    """``vec_id`` and ``vector`` in double precision, once per id. Of several under one id the greatest counts.
 
     Rows without id, and vectors that are null, zero, or hold a null or non-finite component, are left out.
     """

@@ -172,7 +172,8 @@ class PositionalIndex(NamedTuple):
         only spans that hold no shorter match are given. Phrases may share a number, and ``unite``
         allows their overlapping matches to come as one. A phrase without number or terms matches nothing.
         """
-        phrases = phrases.select(F.col("phrase").cast("long"), F.array_remove(F.array_compact("terms"), "").alias("terms"))
+        terms = F.array_remove(F.array_compact("terms"), "").alias("terms")
+        phrases = phrases.select(F.col("phrase").cast("long"), terms)
         phrases = materialize(phrases.where("phrase IS NOT NULL AND size(terms) > 0").distinct())
         blocks = math.ceil((phrases.agg(F.sum(F.size("terms"))).first()[0] or 0) / BLOCK_TERMS)
         nothing = self.postings.sparkSession.createDataFrame(arrow_schema(_MATCHES).empty_table())

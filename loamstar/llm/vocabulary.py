@@ -39,8 +39,8 @@ class Vocabulary(NamedTuple):
 
 def _vocabulary(ids: dict[bytes, int], merges: list[tuple[bytes, bytes, int]], special: tuple[str, ...]) -> Vocabulary:
     tokens = {number: token for token, number in ids.items()}
-    table = np.array([(ids[left] << 32 | ids[right], rank, ids[left + right]) for left, right, rank in merges], np.int64)
-    pairs, ranks, merged = table.reshape(-1, 3).T
+    table = [(ids[left] << 32 | ids[right], rank, ids[left + right]) for left, right, rank in merges]
+    pairs, ranks, merged = np.array(table, np.int64).reshape(-1, 3).T
     results = np.zeros(ranks.max(initial=0) + 1, np.int32)
     results[ranks] = merged
     order = pairs.argsort()

@@ -6,7 +6,7 @@ A record is one binary value: a version line, named fields, a blank line, the bl
 import gzip
 import io
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +24,9 @@ _RFC_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.I | re.M)
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly value computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]
+    return F.transform(F.array(value), use)[0]
 
 
 def digest(content: Column) -> Column:
@@ -59,7 +59,8 @@ def field(head: Column, name: str) -> Column:
 def build_record(fields: dict[str, Column], block: Column) -> Column:
     """A record with these fields, leaving out null ones. A line break in a value becomes a space."""
     fields = fields | {"Content-Length": F.octet_length(block)}
-    lines = [F.concat(F.lit(f"{name}: "), F.translate(value.cast("string"), CRLF, "  ")) for name, value in fields.items()]
+    values = {name: F.translate(value.cast("string"), CRLF, "  ") for name, value in fields.items()}
+    lines = [F.concat(F.lit(f"{name}: "), value) for name, value in values.items()]
     blank_line = F.lit((CRLF * 2).encode())
     return F.concat(F.concat_ws(CRLF, F.lit(VERSION), *lines).cast("binary"), blank_line, block, blank_line)
 

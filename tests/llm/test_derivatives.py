@@ -48,7 +48,7 @@ def parse(record):
 ZIPPED = gzip.compress(PAGE.encode())
 SOURCES = {
     "page": response("page", PAGE.encode(), "Content-Type: text/html\r\nLink: a\r\nLink: b: c\r\nServer: caf\xe9"),
-    "latin": response("latin", "<p>crème\r\n\r\nbrûlée".encode("latin-1"), "content-type: text/html; charset=ISO-8859-1"),
+    "latin": response("latin", "<p>crème\r\n\r\nbrûlée".encode("latin-1"), "content-type: text/html; charset=Latin1"),
     "packed": response(
         "packed",
         b"5\r\n%s\r\n%x\r\n%s\r\n0\r\n\r\n" % (ZIPPED[:5], len(ZIPPED) - 5, ZIPPED[5:]),
@@ -72,7 +72,8 @@ def records(spark):
 
 @pytest.fixture(scope="module")
 def derived(records):
-    return {(row.name, row.warc_type): row for row in build_derivatives(records, ["name", "text", "refers_to"]).collect()}
+    rows = build_derivatives(records, ["name", "text", "refers_to"]).collect()
+    return {(row.name, row.warc_type): row for row in rows}
 
 
 def test_every_response_has_metadata_and_text_has_a_conversion(derived):

@@ -31,7 +31,8 @@ def test_recall_holds_beyond_the_calibration_queries(spark, monkeypatch, cluster
     monkeypatch.setattr(neighbours, "SHELF_VECTORS", 2000)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 300)
     chance = np.random.default_rng(1)
-    vectors = chance.normal(size=(6000, 16)) + 4 * clustered * chance.normal(size=(40, 16))[chance.integers(40, size=6000)]
+    vectors = chance.normal(size=(6000, 16))
+    vectors += 4 * clustered * chance.normal(size=(40, 16))[chance.integers(40, size=6000)]
     vectors *= chance.uniform(0.5, 2, (6000, 1))
     index, found = search(spark, list(enumerate(vectors.tolist())), "vec_id % 10 = 0", leaf_size=32, sample_size=3000)
     assert index.sizes.sum() == 6000

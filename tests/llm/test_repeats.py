@@ -20,7 +20,8 @@ from tests.llm.corpora import assert_extras_kept, awkward_rows, documents
 
 
 def found(table, *columns):
-    return in_order((*row[:-1], [tuple(span) for span in row[-1]]) for row in table.select(*columns, "removed").collect())
+    rows = table.select(*columns, "removed").collect()
+    return in_order((*row[:-1], [tuple(span) for span in row[-1]]) for row in rows)
 
 
 def expected(rows, units_of, join, window):

@@ -49,7 +49,8 @@ def test_leaves_reach_the_target_and_obey_every_split(spark, tmp_path):
 def test_a_hot_group_is_split_while_small_ones_stay_together(spark):
     hot = [(n, 1.0, 1.0, 10, "hot") for n in range(1000)]
     pairs = [(1000 + n, float(n // 2 % 3), 1.0, 10, str(n // 2)) for n in range(1000)]
-    odd = [(None, None, None, None, None), (1, float("nan"), float("inf"), 0, ""), *[(5000, -1.0, 1.0, 10, "twice")] * 2]
+    odd = [(None, None, None, None, None), (1, float("nan"), float("inf"), 0, "")]
+    odd += [(5000, -1.0, 1.0, 10, "twice")] * 2
     _, shards = shard(spark, hot + pairs + odd, shards=4)
     assert [len(shards[n]) for n in range(4)] == pytest.approx([501] * 4, abs=4)
     homes = Counter(text for own in shards.values() for text in {row.text for row in own})
