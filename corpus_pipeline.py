@@ -8,6 +8,8 @@ All stages accept null texts and ids, repeated rows, extra columns of any name a
 before the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from loamstar.llm.bpe import encode_and_decode
 from loamstar.llm.byte_repeats import remove_repeated_bytes
 from loamstar.llm.decontamination import flag_contamination
 from loamstar.llm.jaccard import drop_near_duplicates
-from loamstar.llm.language import UNDETERMINED, identify_languages, train_language_model
-from loamstar.llm.queries import RANKS_FILE, is_held_out, read_table
+from loamstar.llm.language import has_letter, identify_languages, train_language_model
+from loamstar.llm.queries import RANKS_FILE, read_table
 from loamstar.llm.vocabulary import read_ranks, tokenizer_file
+from loamstar.session import build_session, size_shuffles
+from loamstar.sources.files import size_of
 from loamstar.sources.scratch import materialize
 
 # Below a half, so that a document in two known languages stays.
@@ -32,11 +36,12 @@ def _boxed(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, null texts included, and those in none of the labelled languages.
 
-    The model learns from the documents' own labels. Without any, no document has a known language.
+    The model learns from the documents' own labels. Without any it cannot judge, so all with a letter stay.
     """
-    identified = identify_languages(_boxed(docs), train_language_model(docs.where(~is_held_out())))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return identified.where(known).select("row.*")
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter())
+    return identify_languages(_boxed(docs), model).where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,3 +91,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args(argv)
+    spark = build_session("loamstar corpus pipeline")
+    size_shuffles(spark, size_of(spark, f"{args.corpus}/documents.parquet"))
+    run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
