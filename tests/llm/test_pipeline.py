@@ -81,7 +81,14 @@ def test_each_stage_catches_its_planted_cases(spark, sample_dump, tmp_path):
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], ["an item"])).collect() == []
+    corpus_pipeline.main([write_corpus(tmp_path, [], ["an item"]), output := str(tmp_path / "tokens")])
+    assert spark.read.parquet(output).select("token_ids").collect() == []
+
+
+def test_without_labels_only_texts_without_a_letter_are_rejected(spark, tmp_path):
+    folder = write_corpus(tmp_path, [(1, "some words", None), (2, "123", "en"), (3, None, None)], ["an item"])
+    kept = corpus_pipeline.keep_known_languages(spark, queries.read_table(spark, folder), folder)
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 @pytest.fixture(scope="module")
