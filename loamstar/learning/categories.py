@@ -45,7 +45,8 @@ def _log_likelihoods(counts: DataFrame, plants: list[int]) -> Column:
     scores = []
     for own, total, size in zip(uses, totals, plants):
         evidence = F.coalesce(F.sum(F.rint(F.log1p(own) / _LOG_UNIT).cast("long")), F.lit(0)) * _LOG_UNIT
-        scores.append(math.log(size + 1) + evidence - F.count("uses") * math.log(total + vocabulary if vocabulary else 1))
+        smoothed_total = total + vocabulary if vocabulary else 1
+        scores.append(math.log(size + 1) + evidence - F.count("uses") * math.log(smoothed_total))
     return F.array(*scores)
 
 
