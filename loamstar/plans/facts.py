@@ -6,15 +6,16 @@ They are counted on the inputs, before the rows multiply.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loamstar.operators.cleanse import fill_unknown_keys
-from loamstar.operators.joins import attach_totals, union_all
-from loamstar.operators.products import Cogroup
-from loamstar.operators.profile import count_distinct_ids
+from loamstar.operators.joins import union_all
+from loamstar.operators.products import CELL_ROWS, Cogroup
+from loamstar.operators.profile import id_runs
 from loamstar.plans.dimensions import with_plant_name, with_user_name
 from loamstar.plans.inputs import ModelInputs
+from loamstar.schemas import COPIED_ID_TABLES
 from loamstar.sources.scratch import materialize
 
 BY_NAMES = ("user_name", "plant_name")
@@ -33,35 +34,55 @@ CATALOGUE_KEYS = {
     "plant_reminders": "watering_reminders_id",
 }
 
+# Each measure of the activity fact, with the key whose distinct values it counts.
+_ACTIVITY_COUNTS = {
+    "watering_count": "watering_history_id",
+    "planting_count": "planting_history_id",
+    "user_plant_count": "my_plant_id",
+}
+
 
-def activity_rows(inputs: ModelInputs, source: str) -> DataFrame:
-    """One kind of activity as ``id``, ``user_id`` and the column that tells its plant."""
-    return inputs.table(source, "user_id", "plant_name" if source == "user_plant_histories" else "plant_id")
+def activity_columns(source: str) -> tuple[str, str]:
+    """The columns that tell the user and the plant of one kind of activity."""
+    return "user_id", "plant_name" if source == "user_plant_histories" else "plant_id"
 
 
 def activities(inputs: ModelInputs, on: Sequence[str] = BY_NAMES) -> DataFrame:
-    """Owned plants, plantings and waterings in one table: the columns ``on``, and each kind's fact key."""
+    """Owned plants, plantings and waterings in one table: the columns ``on``, and each kind's fact key.
+
+    Copies of a planting or watering are still there. They are dropped where the rows meet by key anyway,
+    which saves a shuffle of the largest tables.
+    """
     tables = []
     for source, key in ACTIVITY_KEYS.items():
-        rows = with_plant_name(activity_rows(inputs, source), inputs)
-        if "user_name" in on:
-            rows = with_user_name(rows, inputs)
-        tables.append(rows.withColumnRenamed("id", key).select(*on, key))
-    return union_all(tables)
+        read = inputs.table_with_copies if source in COPIED_ID_TABLES else inputs.table
+        tables.append(with_plant_name(read(source, *activity_columns(source)), inputs).withColumnRenamed("id", key))
+    rows = with_user_name(union_all(tables), inputs) if "user_name" in on else union_all(tables)
+    return rows.select(*on, *ACTIVITY_KEYS.values())
+
+
+def _count_ids(rows: DataFrame) -> Row:
+    """From one scan of the keys: the fact's measures, and ``most_copies``, an upper bound on any one id's rows."""
+    ids = rows.select([F.col(key).alias(measure) for measure, key in _ACTIVITY_COUNTS.items()])
+    measures = [f"nvl(sum(if(measure = '{name}', ids, 0)), 0) AS {name}" for name in _ACTIVITY_COUNTS]
+    runs = id_runs(ids.unpivot([], None, "measure", "id"), ["measure"])
+    return runs.selectExpr(*measures, "nvl(max(rows), 0) AS most_copies").first()
 
 
 def combine_activities(rows: DataFrame, on: Sequence[str] = BY_NAMES) -> DataFrame:
-    """The activity fact, from written ``activities`` or from a union of the three written dimensions."""
-    keys = ACTIVITY_KEYS.values()
-    matched = Cogroup(rows.select(*on, *keys), on, outer=True)
-    # Only owned plants can still hold an id twice after cleansing.
-    fact = fill_unknown_keys(matched.product().select(*keys)).withColumns(
-        {
-            "watering_count": F.lit(matched.side_rows("watering_history_id")).cast("long"),
-            "planting_count": F.lit(matched.side_rows("planting_history_id")).cast("long"),
-        }
-    )
-    return attach_totals(fact, count_distinct_ids(rows, "user_plant_count", column="my_plant_id"))
+    """The activity fact, from written ``activities`` or from a union of the three written dimensions.
+
+    A planting or watering counts once however often it comes, and an owned plant once for each version.
+    """
+    keys, counts = ACTIVITY_KEYS.values(), _count_ids(rows)
+    copied = [key for source, key in ACTIVITY_KEYS.items() if source in COPIED_ID_TABLES]
+    rows = rows.select(*on, *keys)
+    if counts.most_copies > CELL_ROWS:
+        # So many copies would swamp the cell that they meet in, so they are worth a shuffle of their own.
+        versioned = F.coalesce(*copied).isNull()
+        rows = materialize(rows.where(~versioned).distinct().union(rows.where(versioned)))
+    fact = fill_unknown_keys(Cogroup(rows, on, outer=True).product(distinct=copied).select(*keys))
+    return fact.withColumns({name: F.lit(counts[name]).cast("long") for name in _ACTIVITY_COUNTS})
 
 
 def fact_user_activities(inputs: ModelInputs, on: Sequence[str] = BY_NAMES) -> DataFrame:

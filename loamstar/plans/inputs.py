@@ -56,6 +56,10 @@ class ModelInputs:
         unwanted = [column for column in columns_of_type(cleaned, StringType) if column not in wanted]
         return map_columns(cleaned, unwanted, lambda text: F.unhex(F.sha2(text, 256))).distinct().select(*wanted)
 
+    def table_with_copies(self, name: str, *columns: str) -> DataFrame:
+        """``id`` and ``columns`` of all cleansed rows, for a caller that drops the copies in a shuffle of its own."""
+        return self._clean(self.read(name).select("id", *columns))
+
     def plant_name(self, column: str) -> Column:
         """A cleansed plant name as the models show it."""
         return (canonical_name(column) if self.canonical_names else F.col(column)).alias("plant_name")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loamstar.operators.cleanse import UNKNOWN_KEY
 from loamstar.operators.joins import lookup, union_all
 from loamstar.plans.dimensions import with_plant_name, with_user_name
-from loamstar.plans.facts import ACTIVITY_KEYS, BY_NAMES, activity_rows
+from loamstar.plans.facts import ACTIVITY_KEYS, BY_NAMES, activity_columns
 from loamstar.plans.inputs import ModelInputs
 from loamstar.schemas import FACT_KEYS, PARENT_TABLES
 from loamstar.session import report_frame
@@ -105,7 +105,7 @@ def activity_fanout_forecast(inputs: ModelInputs) -> DataFrame:
     kinds = []
     for source, count in zip(ACTIVITY_KEYS, counts, strict=True):
         # Counting by ids first leaves far fewer rows to look up names for.
-        rows = activity_rows(inputs, source).drop("id")
+        rows = inputs.table(source, *activity_columns(source)).drop("id")
         kinds.append(with_plant_name(rows.groupBy(rows.columns).agg(F.count("*").alias(count)), inputs))
     named = with_user_name(union_all(kinds), inputs)
     sizes = named.groupBy(*BY_NAMES).agg(*[F.zeroifnull(F.sum(count)).alias(count) for count in counts])

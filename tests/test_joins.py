@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loamstar.operators.joins import attach_distinct_counts, lookup
-from loamstar.operators.products import Cogroup, fanout_join, outer_join_null_safe
+from loamstar.operators.products import Cogroup, fanout_join, outer_join_null_safe, unordered_pairs
 from tests.helpers import AS_IF_LARGE, final_plan, in_order, largest_task_share, rows_of, settings
 
 # With these, a few thousand rows count as a hot partition.
@@ -100,3 +100,24 @@ def test_a_hot_key_is_dealt_the_same_way_after_shuffle_output_is_lost(spark):
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     rows += spark.sparkContext.runJob(pairs, list, others)
     assert sorted(rows) == list(itertools.product(range(200), repeat=2))
+
+
+@pytest.mark.parametrize("cell_rows", [4, 10**6])
+def test_copies_count_once_on_a_distinct_side_only(spark, cell_rows):
+    once = spark.range(90).selectExpr("0 AS k", "id % 30 AS once")
+    every = spark.range(6).selectExpr("0 AS k", "id % 3 AS every")
+    product = Cogroup.of([once, every], "k", outer=True, cell_rows=cell_rows).product(distinct=["once"])
+    assert rows_of(product) == in_order(itertools.product([0], range(30), [0, 1, 2] * 2))
+
+
+@pytest.mark.parametrize("cell_rows", [1, 30, 10**6])
+def test_unordered_pairs_equal_combinations_however_they_are_sliced(spark, cell_rows):
+    groups = {"lone": [4], "two": [9, -1], "many": random.Random(2).sample(range(100), 40), None: [3, 1, 2]}
+    rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "k string, v long")
+    expected = [(key, *pair) for key in groups for pair in itertools.combinations(sorted(groups[key]), 2)]
+    assert rows_of(unordered_pairs(rows, "k", "v", cell_rows)) == in_order(expected)
+
+
+def test_the_pairs_of_one_key_are_spread_over_all_tasks(spark):
+    pairs = unordered_pairs(spark.range(600).selectExpr("0 AS k", "id"), "k", "id", cell_rows=900)
+    assert largest_task_share(pairs) < 2 / spark.sparkContext.defaultParallelism

@@ -1,6 +1,7 @@
 """The models read only the columns that they need, and shuffle only where they must."""
 
 import re
+from unittest.mock import Mock
 
 from loamstar.plans import dimensions, facts
 from loamstar.plans.inputs import ModelInputs
@@ -26,6 +27,12 @@ def test_activities_read_only_keys_and_names_except_where_versions_differ(spark,
     }
 
 
+def test_only_the_owned_plants_are_shuffled_before_activities_are_matched(spark, sample_dump):
+    plan = final_plan(facts.activities(ModelInputs.from_dump(spark, sample_dump)))
+    (shuffle,) = re.findall(r"Exchange hashpartitioning.*", plan)
+    assert "customize_name" in shuffle
+
+
 def test_a_parent_too_large_to_broadcast_is_not_broadcast(spark, sample_dump):
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(dimensions.dim_watering_histories(ModelInputs.from_dump(spark, sample_dump)))
@@ -50,3 +57,15 @@ def test_orphans_match_each_other_and_measures_are_counted_before_the_fill(spark
     fact = facts.fact_user_activities(ModelInputs.from_dump(spark, dump))
     assert rows_of(fact) == [(owned, -1, watering, 3, 0, 2) for owned in (1, 2) for watering in (3, 4, 5)]
     assert "Join" not in final_plan(fact)
+
+
+def test_a_crowd_of_copies_is_collapsed_before_it_reaches_a_cell(spark, tmp_path, monkeypatch):
+    dump = write_dump(
+        tmp_path,
+        user_plants=[{"id": 1, "customize_name": name} for name in ("old", "new")],
+        watering_histories=[{"id": 3}] * (facts.CELL_ROWS + 1) + [{"id": 400}],
+    )
+    monkeypatch.setattr(facts, "Cogroup", cogroup := Mock(wraps=facts.Cogroup))
+    fact = facts.fact_user_activities(ModelInputs.from_dump(spark, dump))
+    assert rows_of(fact) == [(1, -1, watering, 2, 0, 1) for watering in (3, 3, 400, 400)]
+    assert cogroup.call_args.args[0].count() == 4
