@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loamstar.operators.joins import lookup
-from loamstar.operators.products import Cogroup
-from loamstar.sources.scratch import materialize
+from loamstar.operators.products import unordered_pairs
+from loamstar.sources.scratch import keeping_latest, materialize
 
 _HOPS_PER_PASS = 3
 _STEPS_PER_TABLE = 5
@@ -19,12 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From links between two columns of nodes to ``node`` and ``component``, its least connected node.
 
     A component's least node itself has no row. This is the large-star, small-star method of Kiveris
-    et al. (2014), which needs a logarithmic number of passes for a chain. It runs until nothing moves.
+    et al. (2014), which needs a logarithmic number of passes for a chain. It runs until nothing moves,
+    and stores the graph at most twice however long that takes.
     """
-    ends = links.columns
-    graph = materialize(
-        links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low")
-    )
+    ends, advance = links.columns, keeping_latest(links.sparkSession)
+    graph = advance(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low"))
     while True:
         lowered = graph.withColumn("moved", F.lit(False))
         for _ in range(_HOPS_PER_PASS):
@@ -36,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
         )
         progress = Observation()
-        graph = materialize(
+        graph = advance(
             rejoined.groupBy("high", "low")
             .agg(F.max("moved").alias("moved"))
             .observe(progress, F.count_if("moved").alias("moved"))
@@ -52,7 +51,7 @@ def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, steps: int, da
     ``edges`` are distinct and undirected, and all nodes start equal. One side's scores depend only on
     the other side's scores of the step before, so each step computes a single side.
     """
-    edges = materialize(edges)
+    edges, advance = materialize(edges), keeping_latest(edges.sparkSession)
     nodes = max(sum(edges.agg(F.count_distinct(ranked), F.count_distinct(other)).first()), 1)
     source, target = (other, ranked) if steps % 2 else (ranked, other)
     degree = F.count("*").alias("degree")
@@ -62,7 +61,7 @@ def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, steps: int, da
         shares = scores.selectExpr(source, "score / degree AS share")
         scores = lookup(edges, shares, source).groupBy(target).agg(degree, received)
         if step % _STEPS_PER_TABLE == 0:
-            scores = materialize(scores)
+            scores = advance(scores)
         source, target = target, source
     return scores
 
@@ -85,13 +84,7 @@ def shared_pairs(edges: DataFrame, holder: str, item: str) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.max(F.struct("size", "holder")).alias("largest"))
     )
     listing = lookup(edges, items, "item").where("holder != largest.holder").select("holder", "item")
-    pairs = (
-        Cogroup.of([listing.toDF("holder", "a"), listing.toDF("holder", "b")], "holder", outer=False)
-        .product()
-        .where("a < b")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("listed"))
-    )
+    pairs = unordered_pairs(listing, "holder", "item").groupBy("a", "b").agg(F.count("*").alias("listed"))
     for end in "ab":
         pairs = lookup(pairs, items.toDF(end, f"holders_{end}", f"largest_{end}"), end)
     in_doubt = pairs.selectExpr(

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -49,13 +49,30 @@ def scratch_scope() -> Iterator[None]:
             _scope.reset(token)
 
 
+def _store(table: DataFrame, folder: str) -> DataFrame:
+    table.write.parquet(f"{folder}/rows")
+    return table.sparkSession.read.schema(table.schema).parquet(f"{folder}/rows")
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` now and return a scan of the result.
 
     This cuts the lineage, fixes the rows and their order, and gives the optimizer a true size to
     decide broadcasts by. Unlike a checkpoint, the result can be read column by column.
     """
-    spark = table.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _store(table, scratch_folder(table.sparkSession, "table"))
+
+
+def keeping_latest(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for a loop. Once it has written a table, it removes the one that it wrote before."""
+    folders = []
+
+    def advance(table: DataFrame) -> DataFrame:
+        folders.append(scratch_folder(spark, "step"))
+        written = _store(table, folders[-1])
+        while len(folders) > 1:
+            system, location = hadoop_path(spark, folders.pop(0))
+            system.delete(location, True)
+        return written
+
+    return advance

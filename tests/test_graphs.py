@@ -21,7 +21,17 @@ def test_components_of_long_chains_a_hub_and_a_ring(spark):
     assert rows_of(connected_components(spark.createDataFrame(links, "a long, b long"))) == in_order(expected)
 
 
-@pytest.mark.parametrize("steps", [0, 3, 6])
+def test_iterations_leave_only_their_last_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    (foreign := tmp_path / "of-another-job").mkdir()
+    components = connected_components(session.range(100).selectExpr("id", "id + 1 AS next"))
+    assert foreign.exists() and len(list(tmp_path.iterdir())) == 2
+    assert rows_of(components) == in_order((node, 0) for node in range(1, 101))
+
+
+@pytest.mark.parametrize("steps", [0, 3, 6, 11])
 def test_pagerank_equals_updating_both_sides(spark, steps):
     edges = [(1, 1), (1, 2), (2, 1), (3, 1), (3, 3), (4, 4)]
     arcs = [(("user", u), ("plant", p)) for u, p in edges]
