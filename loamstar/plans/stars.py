@@ -10,7 +10,8 @@ from loamstar.plans import dimensions, facts
 from loamstar.plans.inputs import ModelInputs
 from loamstar.schemas import SOURCE_SCHEMAS
 from loamstar.session import in_parallel
-from loamstar.sources.scratch import materialize
+from loamstar.sources.folders import ParquetFolder
+from loamstar.sources.scratch import scratch_folder
 
 _WHOLLY_NEEDED = ("users", "customize_watering_reminders", *facts.ACTIVITY_KEYS, *facts.CATALOGUE_KEYS)
 NEEDED_COLUMNS = {
@@ -54,14 +55,20 @@ def check_inputs(tables: Mapping[str, DataFrame]) -> None:
 
 
 def plan_models(
-    spark: SparkSession, inputs: ModelInputs, admins: bool = False
+    spark: SparkSession, inputs: ModelInputs, admins: bool = False, keep_in: ParquetFolder | None = None
 ) -> dict[str, Callable[[], DataFrame]]:
     """For each model, a function that builds it; the slowest come first.
 
     The three activity dimensions are computed here and now, so that the activity fact doesn't
-    repeat their lookups.
+    repeat their lookups. They are written to ``keep_in``, or else to a scratch folder.
     """
-    activity = in_parallel(spark, lambda model: materialize(model(inputs)), _ACTIVITY_DIMENSIONS)
+    folder = keep_in or ParquetFolder(spark, scratch_folder(spark, "models"))
+
+    def compute(model: Callable[[ModelInputs], DataFrame]) -> DataFrame:
+        folder.write(model.__name__, model(inputs))
+        return folder.read(model.__name__)
+
+    activity = in_parallel(spark, compute, _ACTIVITY_DIMENSIONS)
     others = (*_INDEPENDENT_MODELS, dimensions.dim_admins) if admins else _INDEPENDENT_MODELS
     return {
         "fact_user_activities": partial(facts.combine_activities, union_all(activity.values())),
