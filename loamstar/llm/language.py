@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loamstar.llm.arrays import offsets_of, owners, ranges, unpack
+from loamstar.llm.arrays import changes, offsets_of, owners, ranges, runs, sums, unpack
 from loamstar.llm.frames import text_bytes, with_computed
 from loamstar.llm.gru import PADDING, Weights, fit, initial_weights, label_probabilities
 from loamstar.operators.joins import lookup
@@ -95,20 +95,34 @@ def train_language_model(
     return LanguageModel(tuple(names.dictionary.to_pylist()), weights)
 
 
-def _pool(weights: Weights, texts: pa.Array) -> np.ndarray:
-    """Each text's mean label probabilities over all of its bytes."""
-    data, offsets = unpack(texts)
-    sizes = np.diff(offsets)
-    counts = -(-sizes // WINDOW_BYTES)
+def _read(weights: Weights, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For the windows of all texts in order, some at a time: their texts, real positions and label probabilities."""
+    counts = -(-np.diff(offsets) // WINDOW_BYTES)
     text = owners(counts)
     starts = offsets[text] + WINDOW_BYTES * ranges(0, counts)
-    totals = np.zeros((len(texts), len(weights.bias)))
     for first in range(0, len(text), _WINDOWS_AT_ONCE):
         some = slice(first, first + _WINDOWS_AT_ONCE)
         symbols = _windows(data, starts[some], offsets[text[some] + 1])
-        probabilities = label_probabilities(weights, symbols)
-        np.add.at(totals, text[some], np.einsum("ltw,tw->wl", probabilities, (symbols != PADDING).astype(np.float32)))
-    return np.clip(totals / np.maximum(sizes, 1)[:, None], 0, 1)
+        yield text[some], symbols != PADDING, label_probabilities(weights, symbols)
+
+
+def _pool(weights: Weights, texts: pa.Array) -> np.ndarray:
+    """Each text's mean label probabilities over all of its bytes."""
+    data, offsets = unpack(texts)
+    totals = np.zeros((len(texts), len(weights.bias)))
+    for text, real, probabilities in _read(weights, data, offsets):
+        np.add.at(totals, text, np.einsum("ltw,tw->wl", probabilities, real.astype(np.float32)))
+    return np.clip(totals / np.maximum(np.diff(offsets), 1)[:, None], 0, 1)
+
+
+def _character_labels(weights: Weights, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest label at the first byte of every character, and each text's number of characters."""
+    data, offsets = unpack(texts)
+    labels = np.zeros(len(data), np.int64)
+    if len(data) and len(weights.bias):
+        labels = np.concatenate([scores.argmax(axis=0).T[real.T] for _, real, scores in _read(weights, data, offsets)])
+    begins_character = data & 0xC0 != 0x80
+    return labels[begins_character], sums(begins_character, offsets)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -129,3 +143,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = "lang_pred string, score double, lang_scores array<double>"
     return with_computed(docs, [F.when(has_letter(), text_bytes())], pool_labels, schema)
+
+
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``lang_spans``: the runs of characters with one label, as ``start``, ``end`` (excluded) and ``lang``.
+
+    Positions count from 0, and the spans cover the whole text. Labels are not smoothed, so a name or a
+    number can form a short span of its own. A text that ``identify_languages`` calls ``und`` has no spans.
+    Ties, ids, columns and empty tables are treated as they are there.
+    """
+    names, weights = pa.array(model.languages, pa.string()), model.weights
+
+    def label_runs(texts: pa.Array) -> list:
+        labels, sizes = _character_labels(weights, texts)
+        text = owners(sizes)
+        firsts, lengths = runs(changes(text, labels))
+        starts = firsts - offsets_of(sizes)[text[firsts]]
+        fields = [starts, starts + lengths, names.take(labels[firsts])]
+        spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
+        return [pa.LargeListArray.from_arrays(offsets_of(np.bincount(text[firsts], minlength=len(texts))), spans)]
+
+    schema = "lang_spans array<struct<start: int, end: int, lang: string>>"
+    judged = has_letter() & F.lit(bool(model.languages))
+    return with_computed(docs, [F.when(judged, text_bytes())], label_runs, schema)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loamstar.llm.gru import PADDING, Weights, initial_weights, label_probabilities, loss_and_gradient
-from loamstar.llm.language import identify_languages, train_language_model
+from loamstar.llm.language import identify_languages, language_spans, train_language_model
 from loamstar.llm.queries import is_held_out, read_table
 from tests.helpers import rows_of
 from tests.llm.corpora import assert_extras_kept, awkward_rows, documents
@@ -21,6 +21,13 @@ def model(docs):
     return train_language_model(docs.where(~is_held_out()))
 
 
+@pytest.fixture(scope="module")
+def texts(docs, model):
+    """A clear text of 2,000 characters in each language."""
+    clear = identify_languages(docs.where("n_chars > 2000"), model).groupBy("lang").agg(F.max_by("text", "score"))
+    return {lang: text[:2000] for lang, text in clear.collect()}
+
+
 def test_backpropagation_equals_finite_differences():
     chance = np.random.default_rng(0)
     weights = Weights(*(1.5 * part.astype(np.float64) for part in initial_weights(3, 4, chance)))
@@ -54,15 +61,29 @@ def test_held_out_documents_get_their_language(docs, model):
     assert min(share for _, share in accuracy.collect()) > 0.93
 
 
-def test_the_whole_text_counts(spark, docs, model):
-    clear = identify_languages(docs.where("n_chars > 2000"), model).groupBy("lang").agg(F.max_by("text", "score"))
-    texts = {lang: text[:2000] for lang, text in clear.collect()}
+def test_the_whole_text_counts(spark, model, texts):
     row = identify_languages(documents(spark, [(1, texts["en"] * 100 + texts["de"] * 300)]), model).first()
     scores = dict(zip(model.languages, row.lang_scores))
     assert row.lang_pred == "de"
     assert (scores["en"], scores["de"]) == pytest.approx((0.25, 0.75), abs=0.05)
 
 
+def test_spans_show_where_a_text_changes_language(spark, model, texts):
+    spans = language_spans(documents(spark, [(1, texts["fr"] + texts["de"])]), model).first().lang_spans
+    labels = [span.lang for span in spans for _ in range(span.start, span.end)]
+    assert labels[:2000].count("fr") > 1800 and labels[2000:].count("de") > 1800
+
+
+def test_spans_cover_every_character_of_the_texts_with_a_letter(spark, model):
+    labelled = language_spans(documents(spark, awkward_rows()), model)
+    for text, spans in labelled.select("text", "lang_spans").collect():
+        size = len(text) if any(map(str.isalpha, text or "")) else 0
+        assert [*(span.start for span in spans), size] == [0, *(span.end for span in spans)]
+        assert all(one.lang != other.lang for one, other in zip(spans, spans[1:]))
+    assert_extras_kept(labelled)
+    assert language_spans(documents(spark, []), model).isEmpty()
+
+
 def test_awkward_rows(spark, model):
     rows = awkward_rows()
     identified = identify_languages(documents(spark, rows), model)
@@ -87,5 +108,6 @@ def test_training_ignores_order_copies_ids_and_unusable_rows(spark, docs):
 
 
 def test_without_labels_no_language_is_known(spark, docs):
-    identified = identify_languages(documents(spark, [(1, "words")]), train_language_model(docs.limit(0)))
-    assert rows_of(identified.select("lang_pred", "score")) == [("und", 0)]
+    table, blank = documents(spark, [(1, "words")]), train_language_model(docs.limit(0))
+    assert rows_of(identify_languages(table, blank).select("lang_pred", "score")) == [("und", 0)]
+    assert language_spans(table, blank).first().lang_spans == []
