@@ -20,14 +20,19 @@ BATCH_BYTES = 2**19
 IDENTITY = ["doc", "version"]
 
 _TRANSFER_BYTES = 2**21
-_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": _TRANSFER_BYTES,
+    # A scan decodes this many texts into one array, however long they are. Spark's 4,096 suit narrow rows.
+    "spark.sql.parquet.columnarReaderBatchSize": 128,
+}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _bound_batches(spark: SparkSession) -> None:
-    """Send Python little at a time, unless the session names its own size. Results never depend on it."""
-    if spark.conf.get(_ARROW_BATCH, None) is None:
-        spark.conf.set(_ARROW_BATCH, _TRANSFER_BYTES)
+def bound_batches(spark: SparkSession) -> None:
+    """Read and send Python little at a time, unless the session names its own sizes. Results never depend on them."""
+    for setting, size in _BATCH_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, size)
 
 
 @contextmanager
@@ -68,6 +73,7 @@ def text_bytes() -> Column:
 
 def total_bytes(docs: DataFrame) -> int:
     """The size of all texts."""
+    bound_batches(docs.sparkSession)
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
@@ -143,7 +149,7 @@ def map_batches(
     table: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields lists of columns."""
-    _bound_batches(table.sparkSession)
+    bound_batches(table.sparkSession)
     target = arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +169,7 @@ def with_computed(
     Only the inputs travel to Python. The first is a string and decides the size of a call, which is
     about ``BATCH_BYTES``, or ``block_bytes`` if that is more.
     """
-    _bound_batches(table.sparkSession)
+    bound_batches(table.sparkSession)
     target = arrow_schema(schema)
 
     def task(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamstar.llm.arrays import changes, offsets_of, owners, ranges, runs, sums, unpack
-from loamstar.llm.frames import text_bytes, with_computed
+from loamstar.llm.frames import bound_batches, text_bytes, with_computed
 from loamstar.llm.gru import PADDING, Weights, fit, initial_weights, label_probabilities
 from loamstar.operators.joins import lookup
 from loamstar.sources.scratch import materialize
@@ -85,6 +85,7 @@ def train_language_model(
     model knows no language. ``units`` per direction suit a handful of languages; raise them and
     ``steps`` for more. The model depends on the rows, not on their order or partitioning.
     """
+    bound_batches(labelled.sparkSession)
     sample = _sample(labelled, sample_size)
     names = sample["lang"].combine_chunks().dictionary_encode()
     random = np.random.default_rng(seed)
