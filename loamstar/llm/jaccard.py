@@ -98,12 +98,16 @@ def _shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
 
 
 class _Index(NamedTuple):
-    """The join's stored tables. ``rest`` counts a set's shingles from one in its prefix to its end."""
+    """The join's stored tables.
+
+    ``rest`` counts a set's shingles from one in its prefix to its end. ``reach`` is the size of the
+    largest set that it can be similar to, if that shingle is the first they share.
+    """
 
     rows: DataFrame  # doc_id, doc, version, size, digest
     sets: DataFrame  # set, digest, size, shingles: each distinct set that may link, once
     members: DataFrame  # set, group
-    prefixes: DataFrame  # group, size, shingle, rest
+    prefixes: DataFrame  # group, size, shingle, rest, reach
     threshold: Fraction
 
 
@@ -128,18 +132,28 @@ def _build_index(docs: DataFrame, width: int, similarity: float) -> _Index:
     )
     groups = materialize(prefixed.groupBy("size", "prefix").agg(F.min("set").alias("group")))
     members = materialize(lookup(prefixed, groups, ["size", "prefix"]).select("set", "group"))
-    return _Index(rows, sets, members, groups.select("group", "size", F.inline("prefix")), threshold)
+    reach = F.expr(f"rest * {threshold.numerator + threshold.denominator} DIV {threshold.numerator} - size")
+    prefixes = groups.select("group", "size", F.inline("prefix")).withColumn("reach", reach)
+    return _Index(rows, sets, members, prefixes, threshold)
 
 
-def _group_pairs(some: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
+def _group_pairs(some: DataFrame, others: DataFrame) -> DataFrame:
     """Join two prefix tables on the shingle. The second one's columns get the suffix ``_b``.
 
-    A pair passes if both sets have enough shingles left from there on to reach the threshold. That
-    holds at the first shingle that similar sets share, and it implies the usual filter on sizes.
+    A pair passes if each set is within the other's reach. That holds at the first shingle that
+    similar sets share, and it implies the usual filter on sizes.
+    """
+    return lookup(some, others, "shingle", "inner", "_b").where("size <= reach_b AND size_b <= reach")
+
+
+def _within_reach(prefixes: DataFrame) -> DataFrame:
+    """Leave out the rows that would fail even with the smallest, or the farthest reaching, holder of their shingle.
+
+    Pages of one template that each have too much text of their own go here, instead of failing pair by pair.
     """
-    needed = (F.col("size") + F.col("size_b")) * threshold.numerator
-    reachable = F.least("rest", "rest_b") * (threshold.numerator + threshold.denominator)
-    return lookup(some, others, "shingle", "inner", "_b").where(reachable >= needed)
+    extremes = prefixes.groupBy("shingle").agg(F.min("size").alias("smallest"), F.max("reach").alias("farthest"))
+    hopeful = lookup(prefixes, extremes, "shingle").where("size <= farthest AND smallest <= reach")
+    return hopeful.select(prefixes.columns)
 
 
 def _verify(pairs: DataFrame, index: _Index) -> DataFrame:
@@ -161,10 +175,10 @@ def _links_to_leaders(index: _Index) -> DataFrame:
     Each set meets its group's first member, and the leader of each of its prefix shingles. The leader
     is the holder with the least text of its own, which tends to be what the others were copied from.
     """
-    merit = F.struct(F.col("rest") / F.col("size"), "size", "group", "rest")
+    merit = F.struct(F.col("rest") / F.col("size"), "size", "group", "reach")
     leaders = index.prefixes.groupBy("shingle").agg(F.max(merit).alias("best"))
-    leaders = leaders.select("shingle", "best.group", "best.size", "best.rest")
-    pairs = _group_pairs(index.prefixes, leaders, index.threshold).select("group", "group_b").distinct()
+    leaders = leaders.select("shingle", "best.group", "best.size", "best.reach")
+    pairs = _group_pairs(index.prefixes, leaders).select("group", "group_b").distinct()
     expanded = lookup(index.members, pairs, "group", "inner").select("set", "group_b")
     return _verify(expanded.union(index.members), index)
 
@@ -173,14 +187,20 @@ def _links_across(index: _Index, members: DataFrame) -> DataFrame:
     """All similar pairs of sets that lie in different parts, given ``members`` with a column ``part``.
 
     Pairs within a shingle's largest part are never formed: only the holders outside it are joined.
+    Nor are pairs of which neither could reach its own size, since the smaller of two similar sets can
+    (the indexing prefix of Xiao et al., 2008).
     """
     uniform = F.when(F.min("part") == F.max("part"), F.min("part"))
-    prefixes = materialize(lookup(index.prefixes, members.groupBy("group").agg(uniform.alias("part")), "group"))
+    parts = members.groupBy("group").agg(uniform.alias("part"))
+    prefixes = materialize(lookup(_within_reach(index.prefixes), parts, "group"))
     holders = prefixes.groupBy("shingle", "part").count()
     largest = holders.groupBy("shingle").agg(F.max(F.struct("count", "part"))["part"].alias("part")).dropna()
-    outsiders = lookup(prefixes, largest, ["shingle", "part"], "anti")
-    pairs = _group_pairs(outsiders, prefixes, index.threshold).where("nvl(part != part_b, true)")
-    pairs = lookup(pairs.select("group", "group_b").distinct(), members.drop("set").distinct(), "group", "inner")
+    outsiders = materialize(lookup(prefixes, largest, ["shingle", "part"], "anti"))
+    indexed = F.col("size") <= F.col("reach")
+    pairs = _group_pairs(outsiders, prefixes.where(indexed))
+    pairs = pairs.union(_group_pairs(outsiders.where(indexed), prefixes.where(~indexed)))
+    pairs = pairs.where("nvl(part != part_b, true)").select("group", "group_b").distinct()
+    pairs = lookup(pairs, members.drop("set").distinct(), "group", "inner")
     pairs = lookup(pairs, members.toDF("set_b", "group_b", "part_b"), "group_b", "inner").where("part != part_b")
     return _verify(lookup(pairs, members, ["group", "part"], "inner").select("set", "set_b"), index)
 

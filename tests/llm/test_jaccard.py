@@ -51,6 +51,29 @@ def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
     assert sum(verified) < 10 * len(rows)
 
 
+def test_crowds_just_below_the_threshold_are_not_joined_pair_by_pair(spark, monkeypatch):
+    chance = random.Random(7)
+    template, mixed, quoted, common = (prose(chance, 104) for _ in range(4))
+    texts = [template + prose(chance, chance.randint(15, 22)) for _ in range(200)]
+    # Only the pages with the short endings are similar to each other.
+    texts += [mixed + prose(chance, own) for own in (10, 20) for _ in range(100)]
+    # By its size and prefix, the excerpt could be similar to any of these pages, yet it is to none.
+    texts += [quoted + prose(chance, 18) for _ in range(150)] + [quoted[:94] + template[:14]]
+    for ending in (prose(chance, 14), prose(chance, 14)):
+        texts += [common + ending + prose(chance, 2) for _ in range(100)]
+    group_pairs, tested = jaccard._group_pairs, []
+
+    def counting(some, others):
+        tested.append(some.select("shingle").join(others.select("shingle"), "shingle").count())
+        return group_pairs(some, others)
+
+    monkeypatch.setattr(jaccard, "_group_pairs", counting)
+    # With a near copy each, the texts' own shingles enter their prefixes, so that they form no large groups.
+    rows = list(enumerate(" ".join(words + ending) for words in texts for ending in ([], ["more"])))
+    assert_components_right(spark, rows)
+    assert sum(tested) < 40 * len(rows)
+
+
 def test_pairs_hold_every_link_between_different_sets(spark):
     rows = list({doc_id: text for doc_id, text in awkward_rows(seed=6) if doc_id is not None}.items())
     names = {}
