@@ -14,7 +14,7 @@ from loamstar.operators.profile import per_table, row_count
 from loamstar.schemas import DEFAULT_RUN_TIME
 from loamstar.session import in_parallel, report_frame
 from loamstar.sources.contents import describe_keys, read_all
-from loamstar.sources.folders import ParquetFolder, application_names
+from loamstar.sources.folders import ParquetFolder, application_names, open_dump
 from loamstar.sources.scratch import scratch_folder
 from loamstar.sources.warehouse import FolderWarehouse
 
@@ -23,7 +23,7 @@ def _places(
     spark: SparkSession, source_dir: str, work_dir: str | None
 ) -> tuple[ParquetFolder, Layers, FolderWarehouse]:
     root = work_dir or scratch_folder(spark, "job")
-    return ParquetFolder(spark, source_dir), Layers.under(spark, root), FolderWarehouse(spark, f"{root}/warehouse")
+    return open_dump(spark, source_dir), Layers.under(spark, root), FolderWarehouse(spark, f"{root}/warehouse")
 
 
 def _stage(source: ParquetFolder, layers: Layers) -> None:

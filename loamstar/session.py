@@ -17,6 +17,7 @@ CONCURRENT_JOBS = 12
 # Stored bytes per shuffle partition. Rows take several times as much once they are unpacked.
 PARTITION_BYTES = 128 * 2**20
 MAX_SHUFFLE_PARTITIONS = 200_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Results never depend on these settings; they only affect speed.
 SETTINGS = {
@@ -35,12 +36,16 @@ def build_session(app_name: str = "loamstar", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def shuffles_are_sized(spark: SparkSession) -> bool:
+    """Whether the user, or an earlier input, has decided how many partitions a shuffle starts with."""
+    return spark.conf.get(_INITIAL_PARTITIONS, None) is not None
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start shuffles with enough partitions for the input to fit in memory. Spark merges those that are small."""
-    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     needed = min(input_bytes // PARTITION_BYTES, MAX_SHUFFLE_PARTITIONS)
-    if spark.conf.get(setting, None) is None and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
-        spark.conf.set(setting, needed)
+    if not shuffles_are_sized(spark) and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
 
 
 def in_parallel(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from loamstar.schemas import AUDIT_COLUMNS, SOURCE_SCHEMAS
+from loamstar.session import shuffles_are_sized, size_shuffles
 from loamstar.sources import csv, files
 from loamstar.sources.scratch import scratch_folder
 
@@ -164,9 +165,16 @@ def publish(table: DataFrame, name: str, output_dir: str | None = None) -> DataF
     return folder.read(name)
 
 
+def open_dump(spark: SparkSession, path: str) -> ParquetFolder:
+    """A folder of input tables. The session's shuffles are sized for it, unless that has been done before."""
+    if not shuffles_are_sized(spark) and files.exists(spark, path):
+        size_shuffles(spark, files.size_of(spark, path))
+    return ParquetFolder(spark, path)
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One of the application's tables from a Parquet dump, under its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(ParquetFolder(spark, source_dir).location(name))
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(open_dump(spark, source_dir).location(name))
 
 
 def read_sources(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 from loamstar.plans import dimensions, facts
 from loamstar.plans.inputs import ModelInputs
 from loamstar.session import size_shuffles
+from loamstar.sources.folders import read_source
 from tests.dumps import write_dump
 from tests.helpers import AS_IF_LARGE, final_plan, rows_of, settings
 
@@ -48,6 +49,15 @@ def test_shuffles_are_sized_for_the_input_unless_the_user_has_done_so(spark):
         assert session.conf.get(setting) == "8192"
 
 
+def test_reading_a_dump_from_python_sizes_the_shuffles_too(spark, tmp_path, monkeypatch):
+    dump = write_dump(tmp_path)
+    size = sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file())
+    monkeypatch.setattr("loamstar.session.PARTITION_BYTES", 100)
+    session = spark.newSession()
+    read_source(session, dump, "users")
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == str(size // 100)
+
+
 def test_orphans_match_each_other_and_measures_are_counted_before_the_fill(spark, tmp_path):
     dump = write_dump(
         tmp_path,
