@@ -17,14 +17,14 @@ from loamstar.llm.sharding import kd_tree_shards
 from loamstar.llm.substrings import remove_repeated_words
 from loamstar.llm.token_counts import count_tokens, proven_tokenizer
 from loamstar.llm.vocabulary import read_ranks, tokenizer_file
-from loamstar.sources.folders import ParquetFolder
+from loamstar.sources.folders import open_dump
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str = "documents") -> DataFrame:
-    return ParquetFolder(spark, corpus_dir).read(name)
+    return open_dump(spark, corpus_dir).read(name)
 
 
 def is_held_out() -> Column:
