@@ -312,3 +312,12 @@ def test_reconciliation_counts_copies_and_judges_measures_apart(spark, tmp_path)
     assert reconcile_table("fact_plants_data", expected, stored, listings)[1:] == (4, 3, 2, 1, 1)
     assert rows_of(listings.read("fact_plants_data_differences")) == [(1, "A", 0, 1, 0, 1), (1, "a", 3, 1, 2, 0)]
     assert reconcile_table("fact_plants_data", expected.limit(0), stored.limit(0), listings)[1:] == (0, 0, 0, 0, 0)
+
+
+def test_reconciliation_compares_a_large_table_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("loamstar.quality.reconcile.COMPARED_ROWS_PER_TASK", 100)
+    listings, stored = ParquetFolder(spark, str(tmp_path)), spark.range(10, 2000).union(spark.range(10, 20))
+    assert reconcile_table("visits", spark.range(100), stored, listings)[1:] == (100, 2000, 10, 1910, 0)
+    per_task = listings.read("visits_differences").groupBy(F.input_file_name()).count().collect()
+    assert sum(rows for _, rows in per_task) == 1920
+    assert max(rows for _, rows in per_task) < 150
