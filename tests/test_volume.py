@@ -14,6 +14,7 @@ from loamstar.jobs.refresh import Layers
 from loamstar.operators.cleanse import cleanse_table
 from loamstar.plans.inputs import ModelInputs
 from loamstar.plans.stars import plan_models
+from loamstar.sources.contents import describe_keys
 from loamstar.sources.folders import CsvFolder, ParquetFolder
 from loamstar.sources.warehouse import FolderWarehouse
 from tests.dumps import TEXTS, write_dump
@@ -86,3 +87,12 @@ def test_a_likely_key_that_repeats_hides_no_copy(spark, ids, unfilled):
     table = spark.createDataFrame([(value,) for value in ids], "`the.id` long")
     expected = {(value if unfilled else value or 0,) for value in ids}
     assert rows_of(cleanse_table(table, RUN_TIME, unfilled, likely_key="the.id")) == in_order(expected)
+
+
+@pytest.mark.parametrize("keys", [[*range(-70, 70), 5, 5, None, None, 2**63 - 1, -(2**63)], [None], []])
+def test_integer_keys_are_counted_exactly_without_shuffling_each(spark, keys):
+    model = spark.createDataFrame([(key, None) for key in keys], "key long, note string")
+    expected = [(len(keys), len(keys) + keys.count(None), len(set(keys) - {None}))]
+    assert rows_of(describe_keys(model)) == expected
+    assert rows_of(describe_keys(model.selectExpr("string(key) AS key", "note"))) == expected
+    assert "hashpartitioning(key#" not in final_plan(describe_keys(model))
