@@ -2,7 +2,7 @@
 
 import csv
 import gzip
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loamstar.jobs.load import load_append
-from loamstar.jobs.refresh import Layers
+from loamstar.jobs.refresh import Layers, RefreshFailed, refresh
 from loamstar.operators.cleanse import cleanse_table
 from loamstar.plans.inputs import ModelInputs
 from loamstar.plans.stars import plan_models
@@ -96,3 +96,21 @@ def test_integer_keys_are_counted_exactly_without_shuffling_each(spark, keys):
     assert rows_of(describe_keys(model)) == expected
     assert rows_of(describe_keys(model.selectExpr("string(key) AS key", "note"))) == expected
     assert "hashpartitioning(key#" not in final_plan(describe_keys(model))
+
+
+def test_a_resumed_refresh_loads_the_fact_from_the_gzipped_output_layer(spark, tmp_path):
+    dump = write_dump(tmp_path / "dump", user_plants=[{"id": 1}], watering_histories=[{"id": 2}, {"id": 3}])
+    source, layers = ParquetFolder(spark, dump), Layers.under(spark, str(tmp_path))
+    warehouse = FolderWarehouse(spark, str(tmp_path / "warehouse"))
+    options = {"journal_dir": str(tmp_path / "journal"), "retry_delay": timedelta(0)}
+
+    def refuse_the_fact(name, rows):
+        if name == "fact_user_activities":
+            raise ConnectionError("made-up outage")
+        return 0
+
+    with pytest.raises(RefreshFailed, match="load_fact_user_activities"):
+        refresh(source, layers, Mock(replace=refuse_the_fact), RUN_TIME, **options)
+    refresh(source, layers, warehouse, RUN_TIME, **options)
+    assert len(gzipped_rows(layers.output.location("fact_user_activities"))) == 2
+    assert rows_of(warehouse.read("fact_user_activities")) == [(1, -1, watering, 2, 0, 1) for watering in (2, 3)]
