@@ -25,7 +25,7 @@ from loamstar.quality.reconcile import reconcile
 from loamstar.session import build_session, size_shuffles
 from loamstar.sources import files
 from loamstar.sources.contents import read_all
-from loamstar.sources.folders import CsvFolder, MixedFolder, ParquetFolder, Source, publish, read_source
+from loamstar.sources.folders import CsvFolder, GzipCsvFolder, MixedFolder, ParquetFolder, Source, publish, read_source
 from loamstar.sources.jdbc import Database
 from loamstar.sources.stored import StoredTable
 from loamstar.sources.warehouse import ConnectorWarehouse, FolderWarehouse, Warehouse
@@ -45,7 +45,7 @@ QUERY_PACKAGES = (
     "functions",
     "sources",
 )
-FORMATS = {"csv": CsvFolder, "parquet": ParquetFolder}
+FORMATS = {"csv": CsvFolder, "csv.gz": GzipCsvFolder, "parquet": ParquetFolder}
 
 # Each feed's inboxes, in the order in which it takes them.
 FEED_TABLES = {
@@ -228,7 +228,7 @@ def _options() -> dict[str, dict]:
         "--earlier": {"required": True, "help": "the folder of the earlier snapshot"},
         "--output": {"required": True, "help": "the folder whose tables of the same names are overwritten"},
         "--layers": {"required": True, "help": "the folder that holds raw/, staged/ and output/"},
-        "--format": {"choices": FORMATS, "default": "csv", "help": "the format to publish in (default: csv)"},
+        "--format": {"choices": FORMATS, "default": "csv", "help": "the format to publish in (default: %(default)s)"},
         "--warehouse": {"required": True, "help": "a folder, or connector:NAME for a Spark data source"},
         "--option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a connector's option"},
         "--append": {"action": "store_true", "help": "cleanse again and append, rather than replace"},
@@ -258,6 +258,7 @@ def _options() -> dict[str, dict]:
 _SOURCE = "--source --connections --tables"
 _WAREHOUSE = "--warehouse --option"
 _REFRESH = f"{_SOURCE} --layers --format {_WAREHOUSE} --run-time"
+_WRITING_LAYERS = ("refresh", "append-refresh", "extract", "transform")
 COMMANDS = {
     "refresh": (_refresh, f"{_REFRESH} --no-credentials --journal --retry-delay"),
     "append-refresh": (_append_refresh, _REFRESH),
@@ -288,6 +289,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in takes.split():
             command.add_argument(option, **options[option])
+        if name in _WRITING_LAYERS:
+            command.set_defaults(format="csv.gz")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 

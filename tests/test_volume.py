@@ -9,6 +9,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
+from loamstar.cli import main
 from loamstar.jobs.load import load_append
 from loamstar.jobs.refresh import Layers, RefreshFailed, refresh
 from loamstar.operators.cleanse import cleanse_table
@@ -114,3 +115,12 @@ def test_a_resumed_refresh_loads_the_fact_from_the_gzipped_output_layer(spark, t
     refresh(source, layers, warehouse, RUN_TIME, **options)
     assert len(gzipped_rows(layers.output.location("fact_user_activities"))) == 2
     assert rows_of(warehouse.read("fact_user_activities")) == [(1, -1, watering, 2, 0, 1) for watering in (2, 3)]
+
+
+def test_the_stage_commands_gzip_their_layers_unless_plain_csv_is_asked_for(spark, tmp_path):
+    dump = write_dump(tmp_path / "dump", users=[{"id": 1, "name": "Ada"}])
+    main(["extract", "--source", dump, "--layers", str(tmp_path), "--format", "csv"])
+    main(["transform", "--input", str(tmp_path / "staged"), "--output", str(tmp_path / "output")])
+    assert {part.suffix for part in (tmp_path / "raw").rglob("part-*")} == {".csv"}
+    assert {part.suffix for part in (tmp_path / "output").rglob("part-*")} == {".gz"}
+    assert [row["user_name"] for row in gzipped_rows(tmp_path / "output" / "dim_users.csv")] == ["Ada"]
