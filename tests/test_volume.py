@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,13 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from loamstar.cli import main
+from loamstar.jobs.extract import cleanse_source
 from loamstar.jobs.load import load_append
 from loamstar.jobs.refresh import Layers, RefreshFailed, refresh
 from loamstar.operators.cleanse import cleanse_table
 from loamstar.plans.inputs import ModelInputs
 from loamstar.plans.stars import plan_models
 from loamstar.sources.contents import describe_keys
-from loamstar.sources.folders import CsvFolder, ParquetFolder
+from loamstar.sources.folders import CsvFolder, ParquetFolder, publish
 from loamstar.sources.warehouse import FolderWarehouse
 from tests.dumps import TEXTS, write_dump
 from tests.helpers import final_plan, in_order, rows_of, settings
@@ -36,6 +38,20 @@ def codecs_in(folder: Path) -> set[str]:
     return {pq.read_metadata(part).row_group(0).column(0).compression for part in folder.rglob("part-*.parquet")}
 
 
+def shuffled_rows(table) -> int:
+    """Run the query and add up the rows that its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def test_csv_layers_are_gzipped_and_keep_difficult_text(spark, tmp_path):
     raw, rows = Layers.under(spark, str(tmp_path)).raw, list(enumerate([*TEXTS, None, '"', "\r", "x" * 100_000]))
     raw.write("notes", spark.createDataFrame(rows, "id long, note string"))
@@ -124,3 +140,31 @@ def test_the_stage_commands_gzip_their_layers_unless_plain_csv_is_asked_for(spar
     assert {part.suffix for part in (tmp_path / "raw").rglob("part-*")} == {".csv"}
     assert {part.suffix for part in (tmp_path / "output").rglob("part-*")} == {".gz"}
     assert [row["user_name"] for row in gzipped_rows(tmp_path / "output" / "dim_users.csv")] == ["Ada"]
+
+
+def test_both_cleansings_shuffle_only_the_rows_whose_id_repeats(spark, tmp_path):
+    table = publish(spark.range(4000, numPartitions=2).union(spark.range(0, 4000, 400, 1)), "rows", str(tmp_path))
+    for name in ("watering_histories", "user_plants"):
+        counted = cleanse_source(name, table, RUN_TIME)
+        assert 0 < shuffled_rows(counted) < 400
+        assert rows_of(counted) == in_order((number, 1 if number % 400 else 2) for number in range(4000))
+    again = ModelInputs(lambda name: table, RUN_TIME, staged=True).table("user_plants")
+    assert 0 < shuffled_rows(again) < 400
+    assert rows_of(again) == in_order((number,) for number in range(4000))
+
+
+@pytest.mark.parametrize("words", [1, 1009])
+def test_no_copy_escapes_the_marks_of_repeated_ids(spark, tmp_path, monkeypatch, words):
+    monkeypatch.setattr("loamstar.operators.ids.MARK_WORDS", words)
+    ids = [*range(-70, 200), None, -1, 31, 40, 40, 70, 70, 71, *[127] * 500, *[2**63 - 1, -(2**63)] * 2]
+    rows = [*[(value, "a") for value in ids], (150, "<b>a</b>"), (170, "b")]
+    table = publish(spark.createDataFrame(rows, "id long, answer string"), "rows", str(tmp_path))
+    expected = Counter([*[(value or 0, "a") for value in ids], (150, "a"), (170, "b")])
+    assert rows_of(cleanse_source("plant_faqs", table, RUN_TIME)) == in_order((*row, n) for row, n in expected.items())
+
+
+def test_a_csv_source_is_scanned_once_to_drop_its_copies(spark, tmp_path):
+    (tmp_path / "watering_histories.csv").write_text("id\n1\n1\n2\n")
+    counted = cleanse_source("watering_histories", CsvFolder(spark, str(tmp_path)).read("watering_histories"), RUN_TIME)
+    assert rows_of(counted) == [(1, 2), (2, 1)]
+    assert final_plan(counted).count("FileScan") == 1
